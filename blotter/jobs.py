@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators import counts
+from blotter.operators import counts, crosstab, kpis
 from blotter.operators.enrich import enrich
 from blotter.sources.tables import read_incidents
 
@@ -85,3 +85,47 @@ def arrest_rate_by_city_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def location_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.location_hotspots(enriched_incidents(spark, tables_dir))
+
+
+def heatmap_dow_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crosstab.heatmap_dow_hour(enriched_incidents(spark, tables_dir))
+
+
+def year_month_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crosstab.year_month_matrix(enriched_incidents(spark, tables_dir))
+
+
+def type_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crosstab.type_share_by_year(enriched_incidents(spark, tables_dir))
+
+
+def severity_share_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crosstab.severity_share_by_type(enriched_incidents(spark, tables_dir))
+
+
+def city_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crosstab.city_type_profile(enriched_incidents(spark, tables_dir))
+
+
+def latest_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.latest_incident(enriched_incidents(spark, tables_dir))
+
+
+def live_feed_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.live_feed_kpis(enriched_incidents(spark, tables_dir))
+
+
+def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.headline_kpis(enriched_incidents(spark, tables_dir))
+
+
+def peak_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.peak_periods(enriched_incidents(spark, tables_dir))
+
+
+def rate_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.rate_extremes(enriched_incidents(spark, tables_dir))
+
+
+def top3_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.top3_types(enriched_incidents(spark, tables_dir))
