@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators import counts, crosstab, kpis
+from blotter.operators import approx, counts, crosstab, kpis, lookups, quality, upsert
 from blotter.operators.enrich import enrich
-from blotter.sources.tables import read_incidents
+from blotter.plans import ingest
+from blotter.session import output_dir
+from blotter.sources.tables import read_feed, read_incidents, read_table, table_path
+from blotter.streaming import feed
 
 
 def enriched_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,3 +132,81 @@ def rate_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top3_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.top3_types(enriched_incidents(spark, tables_dir))
+
+
+def incidents_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.incidents_per_capita(enriched_incidents(spark, tables_dir),
+                                        read_table(spark, tables_dir, "city_directory"))
+
+
+def offense_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.offense_category_counts(enriched_incidents(spark, tables_dir),
+                                           read_table(spark, tables_dir, "offense_codes"))
+
+
+def severity_default_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.severity_default_mismatch(enriched_incidents(spark, tables_dir),
+                                             read_table(spark, tables_dir, "offense_codes"))
+
+
+def duplicate_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_incidents(read_incidents(spark, tables_dir))
+
+
+def incident_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.incident_column_profile(read_incidents(spark, tables_dir))
+
+
+def unknown_city_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unknown_city_check(read_incidents(spark, tables_dir),
+                                      read_table(spark, tables_dir, "city_directory"))
+
+
+def quarantine_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quarantine_incidents(read_incidents(spark, tables_dir))
+
+
+def feed_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.feed_delay_quantiles(read_feed(spark, tables_dir))
+
+
+def approx_distinct_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_locations(read_incidents(spark, tables_dir))
+
+
+def ingest_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes accepted rows (partitioned by year) and the quarantine; returns accepted rows."""
+    accepted, _ = ingest.ingest(read_incidents(spark, tables_dir), output_dir(spark, "ingest"))
+    return accepted
+
+
+def upsert_incident_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Starts the stored incident table from the base rows, merges the feed into it, returns it."""
+    table = upsert.VersionTable(spark, output_dir(spark, "incident_table", feed.run_key(tables_dir)))
+    table.initialize(upsert.base_versions(read_incidents(spark, tables_dir)))
+    table.merge(upsert.feed_versions(approx.dedupe_feed(read_feed(spark, tables_dir))))
+    return upsert.upsert_view(table.read())
+
+
+def _feed_source(tables_dir: str) -> str:
+    return table_path(tables_dir, "incident_feed")
+
+
+def stream_feed_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.dedupe_feed_stream(spark, _feed_source(tables_dir))
+
+
+def stream_incident_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.upsert_feed_stream(spark, read_incidents(spark, tables_dir), _feed_source(tables_dir))
+
+
+def stream_daily_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.daily_type_counts_stream(spark, _feed_source(tables_dir))
+
+
+def stream_latest_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.latest_by_city_stream(spark, _feed_source(tables_dir))
+
+
+def stream_live_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.live_kpis_stream(spark, _feed_source(tables_dir))

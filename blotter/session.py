@@ -43,20 +43,24 @@ def _warehouse(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir")
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Reads the folder the cluster configured; only when none is configured
-    (a local session) one is set below the warehouse directory.
+    Only when the session names none (a local session) a folder below the
+    warehouse directory is used.
     """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return configured or posixpath.join(_warehouse(spark), "_checkpoints")
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint()`` writes into the shared checkpoint folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    target = configured or posixpath.join(_warehouse(spark), "_checkpoints")
-    sc.setCheckpointDir(target)
-    return sc.getCheckpointDir() or target
+    sc.setCheckpointDir(checkpoint_root(spark))
+    return sc.getCheckpointDir()
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
@@ -67,4 +71,4 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
 
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
     """Checkpoint location of a streaming query, inside the shared checkpoint folder."""
-    return posixpath.join(checkpoint_dir(spark), "streams", name)
+    return posixpath.join(checkpoint_root(spark), "streams", name)
