@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators import approx, counts, crosstab, kpis, lookups, quality, upsert
+from blotter.operators import (approx, counts, crosstab, features, kmeans, kpis, lookups, quality,
+                               silhouette, upsert)
 from blotter.operators.enrich import enrich
 from blotter.plans import ingest
 from blotter.session import output_dir
@@ -210,3 +211,52 @@ def stream_latest_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_live_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.live_kpis_stream(spark, _feed_source(tables_dir))
+
+
+def feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.feature_rows(enriched_incidents(spark, tables_dir))
+
+
+def standardized_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.moments_table(feature_rows(spark, tables_dir))
+
+
+def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = feature_rows(spark, tables_dir)
+    return features.standardized_features(rows, features.scaling(rows))
+
+
+def feature_covariance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.feature_covariance(feature_rows(spark, tables_dir))
+
+
+def _pca_model(rows: DataFrame) -> features.Pca:
+    return features.pca(features.covariance_matrix(rows))
+
+
+def pca_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.pca_variance(_pca_model(feature_rows(spark, tables_dir)), spark)
+
+
+def pca_loadings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.pca_loadings(_pca_model(feature_rows(spark, tables_dir)), spark)
+
+
+def pca_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = feature_rows(spark, tables_dir)
+    return features.pca_scores(rows, features.scaling(rows), _pca_model(rows))
+
+
+def lloyd_step(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = feature_rows(spark, tables_dir)
+    return kmeans.lloyd_step(rows, features.scaling(rows))
+
+
+def kmeans_severity_seeded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = feature_rows(spark, tables_dir)
+    return kmeans.kmeans_severity_seeded(rows, features.scaling(rows))
+
+
+def label_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = features.feature_rows(enriched_incidents(spark, tables_dir), extra=["city"])
+    return silhouette.label_silhouette(rows, features.scaling(rows), "city")
