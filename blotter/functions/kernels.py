@@ -17,17 +17,18 @@ ROW_CHUNK = 256
 
 def distance_sums(zi: np.ndarray, zb: np.ndarray, onehots: list[np.ndarray]) -> list[np.ndarray]:
     """For each labeling, a (rows of zi) x labels matrix of weighted Euclidean distance sums to zb."""
-    out = [np.zeros((zi.shape[0], oh.shape[1])) for oh in onehots]
+    stacked = np.hstack(onehots)
+    edges = np.cumsum([0] + [oh.shape[1] for oh in onehots])
+    total = np.zeros((zi.shape[0], stacked.shape[1]))
     for s in range(0, zi.shape[0], ROW_CHUNK):
         part = zi[s:s + ROW_CHUNK]
         d2 = np.zeros((part.shape[0], zb.shape[0]))
         for f in range(zb.shape[1]):
             diff = part[:, f:f + 1] - zb[None, :, f]
             d2 += diff * diff
-        d = np.sqrt(d2)
-        for o, oh in zip(out, onehots):
-            o[s:s + ROW_CHUNK] = d @ oh
-    return out
+        np.sqrt(d2, out=d2)
+        total[s:s + ROW_CHUNK] = d2 @ stacked
+    return [total[:, edges[j]:edges[j + 1]] for j in range(len(onehots))]
 
 
 def onehots(labels: np.ndarray, w: np.ndarray, n_labels: list[int]) -> list[np.ndarray]:
@@ -82,3 +83,46 @@ def uniform(pid: np.ndarray, salt: int) -> np.ndarray:
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def lloyd_partials(z: np.ndarray, w: np.ndarray, runs: list[tuple[int, np.ndarray]]):
+    """Per (run, cluster) weight, weighted coordinate sums and SSE for one batch.
+
+    ``runs`` holds (run id, centers).  Labels go to the nearest center,
+    ties to the lowest index.
+    """
+    out = []
+    for run, centers in runs:
+        k = centers.shape[0]
+        d2 = squared_distances(z, centers)
+        lab = np.argmin(d2, axis=1)
+        own = d2[np.arange(z.shape[0]), lab]
+        size = np.bincount(lab, weights=w, minlength=k)
+        sums = np.stack([np.bincount(lab, weights=w * z[:, f], minlength=k) for f in range(z.shape[1])], axis=1)
+        sse = np.bincount(lab, weights=w * own, minlength=k)
+        for c in range(k):
+            out.append((run, c, size[c], *sums[c], sse[c]))
+    return out
+
+
+def seeding_candidates(pid: np.ndarray, z: np.ndarray, w: np.ndarray,
+                       runs: list[tuple[int, np.ndarray, int]]):
+    """k-means++ step for each run: this batch's point with the smallest exponential key.
+
+    Key -log(u) / (w * D^2) (D^2 = squared distance to the run's nearest
+    chosen center, 1 before the first center): the minimum over all points
+    is a draw with probability proportional to w * D^2.
+    """
+    out = []
+    for run, centers, salt in runs:
+        if centers.shape[0] == 0:
+            score = w.copy()
+        else:
+            score = w * squared_distances(z, centers).min(axis=1)
+        u = uniform(pid, salt)
+        with np.errstate(divide="ignore"):
+            key = np.where(score > 0, -np.log(u) / score, np.inf)
+        i = int(np.argmin(key))
+        if np.isfinite(key[i]):
+            out.append((run, float(key[i]), int(pid[i]), *[float(v) for v in z[i]]))
+    return out

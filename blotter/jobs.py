@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import (approx, counts, crosstab, features, kmeans, kpis, lookups, quality,
-                               silhouette, upsert)
+                               segments, silhouette, sweep, upsert)
 from blotter.operators.enrich import enrich
 from blotter.plans import ingest
 from blotter.session import output_dir
+from blotter.sources.sinks import write_table
 from blotter.sources.tables import read_feed, read_incidents, read_table, table_path
 from blotter.streaming import feed
 
@@ -260,3 +261,45 @@ def kmeans_severity_seeded(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = features.feature_rows(enriched_incidents(spark, tables_dir), extra=["city"])
     return silhouette.label_silhouette(rows, features.scaling(rows), "city")
+
+
+def kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = feature_rows(spark, tables_dir)
+    return sweep.sweep_table(sweep.run_sweep(rows, features.scaling(rows)))
+
+
+def batched_kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = feature_rows(spark, tables_dir)
+    return sweep.runs_table(sweep.run_sweep(rows, features.scaling(rows), with_silhouette=False))
+
+
+def _segmented(spark: SparkSession, tables_dir: str):
+    """Enriched incidents labelled with the K-means segment at the chosen k."""
+    enriched = enriched_incidents(spark, tables_dir)
+    rows = features.feature_rows(enriched)
+    scale = features.scaling(rows)
+    result = sweep.run_sweep(rows, scale)
+    centroids = sweep.canonical_centroids(result.best[result.chosen_k])
+    return segments.labelled_incidents(enriched, scale, centroids), scale, rows, result
+
+
+def incident_cluster_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels every feature row and writes the assignments as a table; returns it read back."""
+    labelled, _, _, _ = _segmented(spark, tables_dir)
+    path = output_dir(spark, "segmentation", feed.run_key(tables_dir), "incident_cluster_assignments")
+    return write_table(segments.incident_cluster_assignments(labelled), path)
+
+
+def cluster_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    labelled, _, _, _ = _segmented(spark, tables_dir)
+    return segments.cluster_profiles(labelled)
+
+
+def cluster_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    labelled, scale, _, _ = _segmented(spark, tables_dir)
+    return segments.cluster_fingerprints(labelled, scale)
+
+
+def pca_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    labelled, _, rows, _ = _segmented(spark, tables_dir)
+    return segments.pca_centroids(labelled, _pca_model(rows))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from blotter.functions import kernels
 from blotter.operators.enrich import with_enriched
 from blotter.operators.features import FEATURES, Z_COLUMNS, _sql_z, weighted_points
-from blotter.session import checkpoint_dir
+from blotter.session import checkpoint_dir, single_threaded_workers
 
 BLOCK_POINTS = 40_000
 
@@ -47,6 +47,7 @@ def silhouettes(points: DataFrame, label_cols: list[str], block_points: int = BL
     """Exact weighted silhouette of ``points`` (pid, w, z_*) for each label column."""
     spark = points.sparkSession
     checkpoint_dir(spark)
+    single_threaded_workers(spark)
     coded, n_labels = label_codes(points, label_cols)
     lab_cols = [f"_lab{j}" for j in range(len(label_cols))]
     pts = coded.select("pid", "w", *Z_COLUMNS, *lab_cols).checkpoint()

@@ -72,3 +72,14 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
     """Checkpoint location of a streaming query, inside the shared checkpoint folder."""
     return posixpath.join(checkpoint_root(spark), "streams", name)
+
+
+def single_threaded_workers(spark: SparkSession) -> None:
+    """Python workers run numpy with one BLAS thread each.
+
+    Spark already runs one task per core; letting every task's BLAS start a
+    thread per core as well oversubscribes the machine.
+    """
+    env = spark.sparkContext.environment
+    for key in ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS"):
+        env.setdefault(key, "1")
