@@ -126,3 +126,36 @@ def seeding_candidates(pid: np.ndarray, z: np.ndarray, w: np.ndarray,
         if np.isfinite(key[i]):
             out.append((run, float(key[i]), int(pid[i]), *[float(v) for v in z[i]]))
     return out
+
+
+def ward_nearest(ids: list[str], sizes: np.ndarray, vectors: np.ndarray,
+                 all_ids: list[str], all_sizes: np.ndarray, all_vectors: np.ndarray):
+    """For each group, its Ward-nearest other group.
+
+    Height of A, B: sqrt(2 |A| |B| / (|A| + |B|)) * ||mean A - mean B||; ties go
+    to the pair whose smallest members (the ids) are code-point smallest.
+    Returns (id, nearest id, height) rows.
+    """
+    out = []
+    order = sorted(range(len(all_ids)), key=lambda j: all_ids[j])
+    ranked_ids = [all_ids[j] for j in order]
+    ranked_sizes = all_sizes[order]
+    ranked_vectors = all_vectors[order]
+    for i, gid in enumerate(ids):
+        diff = ranked_vectors - vectors[i][None, :]
+        dist = np.sqrt((diff * diff).sum(axis=1))
+        factor = np.sqrt(2.0 * sizes[i] * ranked_sizes / (sizes[i] + ranked_sizes))
+        h = factor * dist
+        best = None
+        for j in np.argsort(h, kind="stable"):
+            other = ranked_ids[j]
+            if other == gid:
+                continue
+            key = (h[j], min(gid, other), max(gid, other))
+            if best is None or key < best[0]:
+                best = (key, other)
+            elif h[j] > best[0][0]:
+                break
+        if best is not None:
+            out.append((gid, best[1], float(best[0][0])))
+    return out

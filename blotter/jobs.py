@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import (approx, counts, crosstab, features, kmeans, kpis, lookups, quality,
-                               segments, silhouette, sweep, upsert)
+                               segments, silhouette, sweep, upsert, ward)
 from blotter.operators.enrich import enrich
 from blotter.plans import ingest
-from blotter.session import output_dir
+from blotter.session import materialize, output_dir
 from blotter.sources.sinks import write_table
 from blotter.sources.tables import read_feed, read_incidents, read_table, table_path
 from blotter.streaming import feed
@@ -303,3 +303,22 @@ def cluster_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pca_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled, _, rows, _ = _segmented(spark, tables_dir)
     return segments.pca_centroids(labelled, _pca_model(rows))
+
+
+def _city_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shares = crosstab.city_type_shares(enriched_incidents(spark, tables_dir))
+    return ward.entity_vectors(shares, "city", "crime_type", "share")
+
+
+def city_ward_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ward.ward_linkage(_city_vectors(spark, tables_dir))
+
+
+def city_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    vectors = materialize(_city_vectors(spark, tables_dir), "city-vectors")
+    return ward.cut_into(ward.ward_linkage(vectors), vectors, 3)
+
+
+def city_clusters_by_height(spark: SparkSession, tables_dir: str) -> DataFrame:
+    vectors = materialize(_city_vectors(spark, tables_dir), "city-vectors")
+    return ward.cut_at_fraction(ward.ward_linkage(vectors), vectors, 0.6)

@@ -9,8 +9,9 @@ writes go under ``blotter.output.dir`` (a session setting), falling back to a
 from __future__ import annotations
 
 import posixpath
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "blotter.output.dir"
 
@@ -22,6 +23,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.driver.memory": "16g",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -83,3 +85,16 @@ def single_threaded_workers(spark: SparkSession) -> None:
     env = spark.sparkContext.environment
     for key in ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS"):
         env.setdefault(key, "1")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into the shared checkpoint folder and read it back.
+
+    Cuts lineage like ``checkpoint()``, and the table read back carries
+    statistics from its files instead of its origin plan's estimates, which
+    matters for iterative jobs whose plans join their previous round.
+    """
+    spark = df.sparkSession
+    path = posixpath.join(checkpoint_root(spark), "tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
