@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators import (approx, counts, crosstab, features, kmeans, kpis, lookups, quality,
                                segments, silhouette, sweep, upsert, ward)
 from blotter.operators.enrich import enrich
-from blotter.plans import ingest
+from blotter.plans import ingest, report
 from blotter.session import materialize, output_dir
 from blotter.sources.sinks import write_table
 from blotter.sources.tables import read_feed, read_incidents, read_table, table_path
@@ -322,3 +322,37 @@ def city_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_clusters_by_height(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = materialize(_city_vectors(spark, tables_dir), "city-vectors")
     return ward.cut_at_fraction(ward.ward_linkage(vectors), vectors, 0.6)
+
+
+def _report_dir(spark: SparkSession, tables_dir: str) -> str:
+    return report.new_run_dir(output_dir(spark, "report", feed.run_key(tables_dir)))
+
+
+def overview_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the overview tables into a fresh run folder; returns the headline row."""
+    return report.overview_report(enriched_incidents(spark, tables_dir), _report_dir(spark, tables_dir))
+
+
+def time_pattern_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the weekday, hour, block and heatmap tables; returns the headline row."""
+    return report.time_pattern_report(enriched_incidents(spark, tables_dir), _report_dir(spark, tables_dir))
+
+
+def trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the monthly, matrix, yearly and type-share tables; returns one row per year."""
+    return report.trend_report(enriched_incidents(spark, tables_dir), _report_dir(spark, tables_dir))
+
+
+def comparison_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the arrest and severity comparison tables; returns the headline row."""
+    return report.comparison_report(enriched_incidents(spark, tables_dir), _report_dir(spark, tables_dir))
+
+
+def segmentation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the segmentation tables; returns one row per table with the chosen k."""
+    return report.segmentation_report(enriched_incidents(spark, tables_dir), _report_dir(spark, tables_dir))
+
+
+def incident_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the whole report into a fresh run folder; returns its catalog."""
+    return report.incident_report(read_incidents(spark, tables_dir), enrich, _report_dir(spark, tables_dir))
