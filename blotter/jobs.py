@@ -349,7 +349,7 @@ def comparison_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segmentation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the segmentation tables; returns one row per table with the chosen k."""
+    """Writes the segmentation tables; returns the segmentation headline row."""
     return report.segmentation_report(enriched_incidents(spark, tables_dir), _report_dir(spark, tables_dir))
 
 

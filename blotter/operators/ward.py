@@ -7,7 +7,9 @@ group): the groups are broadcast (groups x types numbers, a checked size),
 a ``mapInPandas`` pass finds every group's Ward-nearest other group, a
 self-join on (nearest, id) keeps the mutual pairs, and a grouped aggregate
 forms the merged groups.  No pair of groups is ever emitted as a row.  The
-group table is checkpointed every round to keep lineage short.  Merge
+group table is written to the checkpoint folder every round, which keeps
+each round's plan short; a round's merges (a few rows) stay cached on top
+of it until the merge list is written.  Merge
 heights of Ward never decrease, so the rounds' merges sorted by height give
 the sequential merge order.
 """
@@ -43,6 +45,7 @@ def ward_linkage(vectors: DataFrame) -> DataFrame:
     single_threaded_workers(spark)
     groups = materialize(vectors, "ward-groups")
     merges = None
+    cached = []
     round_no = 0
     while True:
         current = groups.select("id", "size", "vector").toPandas()
@@ -88,7 +91,8 @@ def ward_linkage(vectors: DataFrame) -> DataFrame:
             F.array_sort(F.concat("lm", "rm")).alias("members"),
             F.zip_with("lv", "rv", lambda x, y: (x * F.col("ls") + y * F.col("rs")) / (F.col("ls") + F.col("rs"))
                        ).alias("vector"))
-        round_merges = materialize(round_merges, "ward-merges")
+        round_merges = round_merges.cache()
+        cached.append(round_merges)
         merged_ids = round_merges.select(F.col("left_id").alias("id")).unionByName(
             round_merges.select(F.col("right_id").alias("id")))
         kept = groups.join(merged_ids, "id", "left_anti")
@@ -101,6 +105,8 @@ def ward_linkage(vectors: DataFrame) -> DataFrame:
         round_no += 1
     if merges is not None:
         merges = materialize(merges, "ward-linkage")
+    for frame in cached:
+        frame.unpersist()
     if merges is None:
         return spark.createDataFrame([], "step int, left array<string>, right array<string>, height double, size int")
     order = Window.orderBy("height", "round", F.col("left")[0], F.col("right")[0])

@@ -21,7 +21,6 @@ import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from blotter.operators import counts, crosstab, features, kpis, segments, sweep, ward
 from blotter.operators.enrich import with_enriched
@@ -196,14 +195,6 @@ def comparison_report(enriched: DataFrame, run_dir: str) -> DataFrame:
     return comparison_summary(enriched, write_section(enriched, COMPARISON_TABLES, run_dir))
 
 
-SEGMENTATION_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-    T.StructField("column_count", T.IntegerType()),
-    T.StructField("chosen_k", T.IntegerType()),
-])
-
-
 def segmentation_tables(enriched: DataFrame) -> tuple[dict[str, DataFrame], int]:
     """Sweep, labels, profiles, fingerprints, PCA view and Ward grouping of cities, and the chosen k."""
     rows = materialize(features.feature_rows(enriched), "feature-rows")
@@ -221,6 +212,7 @@ def segmentation_tables(enriched: DataFrame) -> tuple[dict[str, DataFrame], int]
         "incident_cluster_assignments": segments.incident_cluster_assignments(labelled),
         "cluster_profiles": segments.cluster_profiles(labelled),
         "cluster_fingerprints": segments.cluster_fingerprints(labelled, scale),
+        "pca_variance": features.pca_variance(model, enriched.sparkSession),
         "pca_loadings": features.pca_loadings(model, enriched.sparkSession),
         "pca_centroids": segments.pca_centroids(labelled, model),
         "city_ward_linkage": linkage,
@@ -228,11 +220,39 @@ def segmentation_tables(enriched: DataFrame) -> tuple[dict[str, DataFrame], int]
     }, result.chosen_k
 
 
+def segmentation_summary(tables: dict[str, DataFrame]) -> DataFrame:
+    """Headline of the segmentation: chosen k and its scores, variance of the 2-D view,
+    the largest segment's profile, the arrest rate over all labelled rows and the
+    number of city groups."""
+    chosen = tables["kmeans_sweep"].where(F.col("chosen")).agg(
+        F.first("k").alias("chosen_k"), F.first("silhouette").alias("silhouette"),
+        F.first("inertia").alias("inertia"))
+    view = tables["pca_variance"].agg(F.sum("variance_ratio").alias("pc_variance"))
+    profiles = tables["cluster_profiles"]
+    largest = profiles.agg(
+        F.max(F.struct("size", (-F.col("cluster")).alias("o"), "cluster", "avg_hour", "avg_severity",
+                       "arrest_rate", "top_crime", "top_city")).alias("p"),
+        F.try_divide(F.sum(F.col("size") * F.col("arrest_rate")), F.sum("size")).alias("arrest_rate"),
+        F.sum("size").alias("labelled"))
+    groups = tables["city_clusters"].agg(F.countDistinct("cluster").alias("city_groups"))
+    row = _one_row(chosen, view, largest, groups)
+    p = F.col("p")
+    return row.select(
+        F.col("chosen_k").cast("int"), "silhouette", "inertia", "pc_variance",
+        F.col("labelled").cast("bigint"),
+        p["cluster"].cast("int").alias("largest_cluster"), p["size"].cast("bigint").alias("largest_size"),
+        p["avg_hour"].alias("largest_avg_hour"), p["avg_severity"].alias("largest_avg_severity"),
+        p["arrest_rate"].alias("largest_arrest_rate"), p["top_crime"].alias("largest_top_crime"),
+        p["top_city"].alias("largest_top_city"), F.col("arrest_rate").alias("mean_arrest_rate"),
+        F.col("city_groups").cast("bigint"))
+
+
 def segmentation_report(enriched: DataFrame, run_dir: str) -> DataFrame:
-    """Write the segmentation tables; one row per table with its size and the chosen k."""
-    tables, chosen_k = segmentation_tables(enriched)
-    catalog = write_summaries(enriched.sparkSession, tables, run_dir, "segmentation")
-    return catalog.withColumn("chosen_k", F.lit(chosen_k).cast("int"))
+    """Write the segmentation tables into ``run_dir``; return the segmentation headline row."""
+    tables, _ = segmentation_tables(enriched)
+    written = {name: write_table(_single_file(df), posixpath.join(run_dir, "segmentation", name))
+               for name, df in tables.items()}
+    return segmentation_summary(written)
 
 
 def incident_report(raw: DataFrame, enrich, run_dir: str) -> DataFrame:
