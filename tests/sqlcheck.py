@@ -61,6 +61,13 @@ def rows_of(pdf: pd.DataFrame, columns: list[str], digits: int) -> list[tuple]:
     return [exact for _, exact in sorted(keyed, key=lambda kv: kv[0])]
 
 
+def same_frames(got: pd.DataFrame, want: pd.DataFrame, digits: int = 6) -> bool:
+    """True when both frames hold the same multiset of rows (numbers to 1e-9)."""
+    columns = list(want.columns)
+    a, b = rows_of(got, columns, digits), rows_of(want, columns, digits)
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+
+
 def assert_same_rows(spark_df, tables_dir: str, sql: str, digits: int = 6) -> None:
     """Same column names and the same multiset of rows (rows ordered by values rounded to ``digits`` significant digits, numbers compared to 1e-9)."""
     got = spark_df.toPandas()
