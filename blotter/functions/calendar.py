@@ -24,15 +24,21 @@ BLOCK_HOURS = {"Morning": (5, 12), "Afternoon": (12, 17), "Evening": (17, 21)}
 
 
 def parse_date(col: Column) -> Column:
-    iso = F.when(col.rlike(ISO_DATE), F.try_to_date(col, "yyyy-MM-dd"))
-    us = F.when(col.rlike(US_DATE), F.try_to_date(col, "MM/dd/yyyy"))
+    # Once the shape is checked, a text cast does the calendar check (null for a day that
+    # does not exist) far cheaper than a pattern-driven parser.
+    iso = F.when(col.rlike(ISO_DATE), col.try_cast("date"))
+    us_as_iso = F.concat(F.substring(col, 7, 4), F.lit("-"), F.substring(col, 1, 2), F.lit("-"),
+                         F.substring(col, 4, 2))
+    us = F.when(col.rlike(US_DATE), us_as_iso.try_cast("date"))
     return F.coalesce(iso, us)
 
 
 def _clock_parts(col: Column) -> tuple[Column, Column, Column]:
-    hh = F.regexp_extract(col, CLOCK_TIME, 1).cast("int")
-    mm = F.regexp_extract(col, CLOCK_TIME, 2).cast("int")
-    valid = col.rlike(CLOCK_TIME) & (hh <= 23) & (mm <= 59)
+    # One pattern check; once it holds, the parts are the digits on either side of the colon.
+    shaped = col.rlike(CLOCK_TIME)
+    hh = F.when(shaped, F.substring_index(col, ":", 1)).try_cast("int")
+    mm = F.when(shaped, F.substring_index(col, ":", -1)).try_cast("int")
+    valid = shaped & (hh <= 23) & (mm <= 59)
     return hh, mm, valid
 
 

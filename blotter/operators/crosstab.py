@@ -27,10 +27,14 @@ def heatmap_dow_hour(enriched: DataFrame) -> DataFrame:
     An empty cell is 0; a weekday without any counted row is null throughout.
     """
     spark = enriched.sparkSession
-    counted = enriched.where(F.col("crime_id").isNotNull() & F.col("dow_num").isNotNull()
-                             & F.col("hour").isNotNull())
-    wide = counted.groupBy("dow_num").agg(
-        *[F.count_if(F.col("hour") == h).alias(c) for h, c in enumerate(HOUR_COLUMNS)])
+    # Count (weekday, hour) cells first: the parsed fields are computed once per row, and the
+    # aggregate (at most 8 x 25 groups) is combined map-side before the shuffle.
+    cells = (enriched.where(F.col("crime_id").isNotNull())
+             .groupBy("dow_num", "hour").agg(F.count(F.lit(1)).alias("n"))
+             .where(F.col("dow_num").isNotNull() & F.col("hour").isNotNull()))
+    wide = cells.groupBy("dow_num").agg(
+        *[F.sum(F.when(F.col("hour") == h, F.col("n")).otherwise(0)).alias(c)
+          for h, c in enumerate(HOUR_COLUMNS)])
     return (domains.weekday_domain(spark)
             .join(F.broadcast(wide), "dow_num", "left")
             .select("dow", "dow_num", *HOUR_COLUMNS).orderBy("dow_num"))
