@@ -245,7 +245,8 @@ def pca_loadings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pca_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = feature_rows(spark, tables_dir)
-    return features.pca_scores(rows, features.scaling(rows), _pca_model(rows))
+    scale, cov = features.fit_scaling_and_covariance(rows)
+    return features.pca_scores(rows, scale, features.pca(cov))
 
 
 def lloyd_step(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,7 +97,10 @@ STANDARDIZED_MOMENTS_SQL = _FEATURE_ROWS_CTE + "\nUNION ALL\n".join(
 
 def scaling(rows: DataFrame) -> Scaling:
     """The moments of the feature rows, as driver-side numbers (10 values)."""
-    r = rows.agg(*_moment_aggs()).first()
+    return _scaling_from(rows.agg(*_moment_aggs()).first())
+
+
+def _scaling_from(r) -> Scaling:
     return Scaling(rows=int(r["rows"]),
                    mean=tuple(r[f"m_{f}"] for f in FEATURES),
                    std_pop=tuple(r[f"p_{f}"] for f in FEATURES),
@@ -125,12 +128,19 @@ def covariance_matrix(rows: DataFrame) -> np.ndarray:
     One aggregate pass over the raw features gives the whole matrix; it
     equals the mean of z_a * z_b over the rows.
     """
+    return _covariance_from(rows.agg(*_covariance_aggs()).first())
+
+
+def _covariance_aggs() -> list[Column]:
     aggs = [F.stddev_pop(f).alias(f"sd_{i}") for i, f in enumerate(FEATURES)]
     for i, a in enumerate(FEATURES):
         for j, b in enumerate(FEATURES):
             if j >= i:
                 aggs.append(F.covar_pop(a, b).alias(f"c_{i}_{j}"))
-    r = rows.agg(*aggs).first()
+    return aggs
+
+
+def _covariance_from(r) -> np.ndarray:
     n = len(FEATURES)
     cov = np.zeros((n, n))
     for i in range(n):
@@ -142,6 +152,12 @@ def covariance_matrix(rows: DataFrame) -> np.ndarray:
     return cov
 
 
+def fit_scaling_and_covariance(rows: DataFrame) -> tuple[Scaling, np.ndarray]:
+    """Moments and standardised covariance from a single aggregate pass over the rows."""
+    r = rows.agg(*_moment_aggs(), *_covariance_aggs()).first()
+    return _scaling_from(r), _covariance_from(r)
+
+
 def feature_covariance(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     cov = covariance_matrix(rows)

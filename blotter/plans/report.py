@@ -198,11 +198,11 @@ def comparison_report(enriched: DataFrame, run_dir: str) -> DataFrame:
 def segmentation_tables(enriched: DataFrame) -> tuple[dict[str, DataFrame], int]:
     """Sweep, labels, profiles, fingerprints, PCA view and Ward grouping of cities, and the chosen k."""
     rows = materialize(features.feature_rows(enriched), "feature-rows")
-    scale = features.scaling(rows)
+    scale, cov = features.fit_scaling_and_covariance(rows)
     result = sweep.run_sweep(rows, scale)
     centroids = sweep.canonical_centroids(result.best[result.chosen_k])
     labelled = segments.labelled_incidents(enriched, scale, centroids)
-    model = features.pca(features.covariance_matrix(rows))
+    model = features.pca(cov)
     vectors = materialize(
         ward.entity_vectors(crosstab.city_type_shares(enriched), "city", "crime_type", "share"),
         "city-vectors")
