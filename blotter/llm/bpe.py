@@ -2,10 +2,11 @@
 
 Byte-pair merging looks at a whole word before it knows the first token.  The
 transducer reads the word once from left to right instead.  Its states are sets
-of hypotheses "these tokens are finished, and this much of the next one has been
-read"; a token is emitted as soon as all hypotheses agree on it, which happens
-after at most the longest token's length.  States and transitions are made when
-a text first needs them and are kept for later texts.
+of hypotheses "this token has ended, and so much of the next one has been read";
+of all tokens that could end at a byte, exactly one continues a sequence that
+merging would make.  No hypothesis is older than the longest token, so tokens are
+certain, and emitted, after a bounded lookahead.  States and transitions are made
+when a text first needs them and are kept for later texts.
 
 The result equals byte-pair merging because a sequence of tokens is what merging
 yields exactly if merging any two neighbours' bytes yields these two tokens.
@@ -17,6 +18,8 @@ import base64
 import codecs
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import accumulate
+from operator import getitem
 
 import numpy as np
 import pandas as pd
@@ -31,16 +34,16 @@ DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Split of a text into the pieces that are encoded one by one.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Entries that a Python worker keeps of encoded pieces and of transitions; a full
-#: table is emptied and fills again, so memory is bounded and results never change.
-MAX_PIECES = 300_000
-MAX_TRANSITIONS = 400_000
+#: Encoded words and transducer states that a Python worker keeps; a full table is
+#: emptied and fills again, so memory is bounded and results never change.
+MAX_WORDS = 250_000
+MAX_STATES = 250_000
 
-#: Bytes of one piece that are read before the table's size is looked at again.
-MAX_RUN = 50_000
+#: Longer words are encoded but not kept.
+MAX_KEPT_WORD = 64
 
-#: Longer pieces are encoded but not kept.
-MAX_KEPT_PIECE = 64
+#: Bytes of one piece that are read before its certain tokens are emitted.
+MAX_RUN = 4096
 
 ROOT = 0
 
@@ -51,6 +54,26 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
+def hypothesis(before: int | None, node: int) -> int:
+    """One number for the token that ended last, if any, and the node of the vocabulary's trie reached since."""
+    return node << 32 | (0 if before is None else before + 1)
+
+
+def parted(number: int) -> tuple[int | None, int]:
+    before = number & 0xFFFFFFFF
+    return before - 1 if before else None, number >> 32
+
+
+class State(dict):
+    """Next states by byte; a missing one is made when it is first asked for."""
+
+    __slots__ = ("machine", "hypotheses", "ids", "length")
+
+    def __missing__(self, byte: int) -> State:
+        state = self[byte] = self.machine.after(self.hypotheses, byte)
+        return state
+
+
 class Transducer:
     """Encodes one piece of text; ``ranks`` holds every single byte."""
 
@@ -58,6 +81,7 @@ class Transducer:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.children: dict[int, int] = {}
+        self.depths = [0]
         self.inner: set[int] = set()
         self.token_at: dict[int, int] = {}
         nodes = 1
@@ -69,6 +93,7 @@ class Transducer:
                 node = self.children.get(key, nodes)
                 if node == nodes:
                     self.children[key] = node
+                    self.depths.append(self.depths[key >> 8] + 1)
                     nodes += 1
             self.token_at[node] = rank
         self.halves: dict[int, tuple[int, int] | None] = {}
@@ -76,11 +101,18 @@ class Transducer:
         self._forget()
 
     def _forget(self) -> None:
-        start = (None, (((), ROOT),))
-        self.states = [start]
-        self.numbers = {start: 0}
-        self.last_tokens: list[tuple[int, ...]] = [()]
-        self.transitions: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.states: dict[tuple, State] = {}
+        self.start = self._state((hypothesis(None, ROOT),))
+
+    def _state(self, hypotheses: tuple) -> State:
+        state = self.states.get(hypotheses)
+        if state is None:
+            state = self.states[hypotheses] = State()
+            state.machine, state.hypotheses = self, hypotheses
+            token, _ = parted(hypotheses[-1])
+            state.ids = b"" if token is None else token.to_bytes(4, "little")
+            state.length = 0 if token is None else len(self.tokens[token])
+        return state
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; None for a single byte.
@@ -126,59 +158,55 @@ class Transducer:
             else:
                 return True
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Next state and the tokens that are certain now."""
-        emitted, hypotheses = self.states[state]
-        going, finished = [], None
-        for tokens, node in hypotheses:
+    def after(self, hypotheses: tuple, byte: int) -> State:
+        """The state that follows; its last hypothesis has the token that ends at the byte."""
+        going, ended = [], None
+        for before, node in map(parted, hypotheses):
             child = self.children.get(node << 8 | byte)
             if child is None:
                 continue
             if child in self.inner:
-                going.append((tokens, child))
+                going.append(hypothesis(before, child))
             token = self.token_at.get(child)
-            if token is not None and finished is None \
-                    and self._may_follow(token, tokens[-1] if tokens else emitted):
-                finished = (*tokens, token)
-        going.append((finished, ROOT))
-        certain = 0
-        while all(len(tokens) > certain and tokens[certain] == going[0][0][certain]
-                  for tokens, _ in going):
-            certain += 1
-        out = going[0][0][:certain]
-        rest = tuple((tokens[certain:], node) for tokens, node in going)
-        before = out[-1] if out else emitted
-        following = (before if any(not tokens for tokens, _ in rest) else None, rest)
-        number = self._number(following)
-        self.transitions[state << 8 | byte] = number, out
-        return number, out
-
-    def _number(self, state: tuple) -> int:
-        number = self.numbers.get(state)
-        if number is None:
-            number = self.numbers[state] = len(self.states)
-            self.states.append(state)
-            self.last_tokens.append(state[1][-1][0])
-        return number
-
-    def encode(self, piece: bytes) -> list[int]:
+            if token is not None and ended is None and self._may_follow(token, before):
+                ended = token
+        return self._state((*going, hypothesis(ended, ROOT)))
+
+    @staticmethod
+    def _ends(trail: list[State], end: int) -> list[int]:
+        """Where the tokens of the first ``end`` bytes end, last one first."""
+        ends = []
+        while end:
+            ends.append(end)
+            end -= trail[end].length
+        return ends
+
+    def encode(self, piece: bytes) -> bytes:
+        """Ids as little-endian unsigned 32-bit integers."""
         whole = self.ranks.get(piece)
         if whole is not None:
-            return [whole]
-        ids: list[int] = []
-        state = 0
-        for start in range(0, len(piece), MAX_RUN):
-            if len(self.transitions) >= MAX_TRANSITIONS:
-                reached = self.states[state]
+            return whole.to_bytes(4, "little")
+        if len(self.states) >= MAX_STATES:
+            self._forget()
+        if len(piece) <= MAX_RUN:
+            trail = list(accumulate(piece, getitem, initial=self.start))
+            return b"".join([trail[end].ids for end in reversed(self._ends(trail, len(piece)))])
+        out, trail = [], [self.start]
+        for first in range(0, len(piece), MAX_RUN):
+            if len(self.states) >= 2 * MAX_STATES:
+                reached = trail[-1].hypotheses
                 self._forget()
-                state = self._number(reached)
-            transitions = self.transitions
-            for byte in piece[start:start + MAX_RUN]:
-                state, out = transitions.get(state << 8 | byte) or self._step(state, byte)
-                if out:
-                    ids += out
-        ids += self.last_tokens[state]
-        return ids
+                trail[-1] = self._state(reached)
+            trail += accumulate(piece[first + 1:first + MAX_RUN], getitem, initial=trail[-1][piece[first]])
+            # Every way on passes a place where a living hypothesis began.  Tokens up to
+            # the last end that all ways to these places share are certain.
+            begun = [len(trail) - 1 - self.depths[node] for _, node in map(parted, trail[-1].hypotheses)]
+            shared = set.intersection(*(set(self._ends(trail, place)) for place in begun))
+            certain = max(shared, default=0)
+            out += [trail[end].ids for end in reversed(self._ends(trail, certain))]
+            del trail[1:certain + 1]
+        out += [trail[end].ids for end in reversed(self._ends(trail, len(trail) - 1))]
+        return b"".join(out)
 
 
 class Codec:
@@ -187,20 +215,34 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = Transducer(ranks)
         self.token_bytes = [self.transducer.tokens.get(i, b"") for i in range(max(ranks.values()) + 1)]
-        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
         self.split = regex.compile(SPLIT_PATTERN).findall
 
-    def _piece(self, piece: str) -> bytes:
-        ids = np.array(self.transducer.encode(piece.encode()), dtype="<u4").tobytes()
-        if len(piece) <= MAX_KEPT_PIECE:
-            if len(self.pieces) >= MAX_PIECES:
-                self.pieces.clear()
-            self.pieces[piece] = ids
-        return ids
+    def _pieces(self, text: str) -> bytes:
+        return b"".join([self.transducer.encode(piece.encode()) for piece in self.split(text)])
 
     def encode(self, text: str) -> bytes:
-        known, new = self.pieces.get, self._piece
-        return b"".join([known(piece) or new(piece) for piece in self.split(text)])
+        """Ids of a whole text.
+
+        A single space between other characters always begins a new piece, so
+        texts are cut there and the ids of each word are looked up.  A text with
+        more white space at some word's edge is split as a whole.
+        """
+        first, *words = text.split(" ")
+        ids = list(map(self.words.get, words))
+        if None in ids:
+            for i, word in enumerate(words):
+                if ids[i] is None:
+                    if not word or word[0].isspace() or word[-1].isspace():
+                        return self._pieces(text)
+                    ids[i] = self.words.get(word) or self._pieces(" " + word)
+                    if len(word) <= MAX_KEPT_WORD:
+                        if len(self.words) >= MAX_WORDS:
+                            self.words.clear()
+                        self.words[word] = ids[i]
+        if words and (not first or first[-1].isspace()):
+            return self._pieces(text)
+        return self._pieces(first) + b"".join(ids)
 
     def decode_stream(self, chunks: Iterable[bytes]) -> Iterator[str]:
         """Text of each chunk of ids as far as its characters are complete.
@@ -238,7 +280,13 @@ class BytePairs:
             own = codec(shared.value)
             return ids.map(lambda data: "".join(own.decode_stream([data or b""])))
 
-        self._encode, self._decode = encode, decode
+        @F.pandas_udf("token_ids binary, text string")
+        def there_and_back(texts: pd.Series) -> pd.DataFrame:
+            own = codec(shared.value)
+            ids = [own.encode(text or "") for text in texts]
+            return pd.DataFrame({"token_ids": ids, "text": ["".join(own.decode_stream([data])) for data in ids]})
+
+        self._encode, self._decode, self._round_trip = encode, decode, there_and_back
 
     def encode(self, text: Column) -> Column:
         """Binary column: the text's ids as little-endian unsigned 32-bit integers.
@@ -251,6 +299,13 @@ class BytePairs:
         """Text of a column that ``encode`` made; null and empty give empty text."""
         return self._decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """Struct of ``token_ids`` and the ``text`` decoded from them, for checks.
+
+        ``decode(encode(text))`` is the same, but Spark may encode twice for it.
+        """
+        return self._round_trip(text)
+
 
 def encode_documents(docs: DataFrame, ranks_file: bytes | None = None,
                      text_col: str = "text") -> DataFrame:
@@ -265,9 +320,8 @@ def encode_documents(docs: DataFrame, ranks_file: bytes | None = None,
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    ranks_file = tokenizer_file(DEFAULT_RANKS)
-    encoded = encode_documents(read_documents(spark, tables_dir).select("doc_id", "text"), ranks_file)
-    text = BytePairs(spark, ranks_file).decode(F.col("token_ids"))
-    return encoded.select("doc_id", "n_tokens",
-                          F.sha2("token_ids", 256).alias("ids_sha256"),
-                          F.sha2(text, 256).alias("decoded_sha256"))
+    pairs = BytePairs(spark, tokenizer_file(DEFAULT_RANKS))
+    both = read_documents(spark, tables_dir).select("doc_id", pairs.round_trip(F.col("text")).alias("both"))
+    return both.select("doc_id", (F.octet_length("both.token_ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("both.token_ids", 256).alias("ids_sha256"),
+                       F.sha2("both.text", 256).alias("decoded_sha256"))
