@@ -31,9 +31,11 @@ END_ID = 1
 SHARD_IDS = 1 << 18
 
 #: Words kept with their ids in each Python worker; a full table starts anew.
-MAX_WORDS = 300_000
+MAX_WORDS = 600_000
 MAX_KEPT_WORD = 64
 
+MARKS = frozenset(".,;:!?")
+
 SHARD_SCHEMA = ("part int, shard int, first_id long, last_id long, start long, n_ids long, width int, "
                 "keys array<long>, repeats array<int>, seeds binary, fingerprints binary, offsets binary, "
                 "lengths binary, ids binary")
@@ -51,16 +53,42 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_buffer(content)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {"": b""}
 
+    def _tokenize(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(one.ids, dtype=f"<u{self.width}")
+                for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _new(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words not seen before.
+
+        A run of letters has one token that ends a word, and so has a punctuation
+        mark after it.  Words made of these are encoded as one text and told apart
+        afterwards.
+        """
+        plain, parts = [], []
+        for word in words:
+            letters = word[:-1] if word[-1] in MARKS else word
+            if letters.lower().isalpha():
+                plain.append(word)
+                parts.append(1 + (letters != word))
+        (ids,) = self._tokenize([" ".join(plain)])
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * self.width
+        found = {}
+        if len(ends) == sum(parts):
+            data, ends = ids.tobytes(), ends[np.cumsum(parts, dtype=np.int64) - 1].tolist()
+            found = {word: data[first:end] for word, first, end in zip(plain, [0, *ends], ends)}
+        others = [word for word in words if word not in found]
+        return found | {word: ids.tobytes() for word, ids in zip(others, self._tokenize(others))}
+
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned integers of ``width`` bytes."""
         words = text.replace("\n", " ").split(" ")
         ids = list(map(self.words.get, words))
         if None in ids:
-            new = list({word for word, known in zip(words, ids) if known is None})
-            found = {word: np.array(one.ids, dtype=f"<u{self.width}").tobytes() for word, one in
-                     zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
+            found = self._new(list({word for word, known in zip(words, ids) if known is None}))
             ids = [found[word] if known is None else known for word, known in zip(words, ids)]
             if len(self.words) > MAX_WORDS:
                 self.words = {"": b""}
