@@ -59,7 +59,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None,
     if weights is None:
         weighted = sizes.withColumn("weight", F.lit(1.0))
     else:
-        given = spark.createDataFrame(list(weights.items()), f"given {dict(sizes.dtypes)['source']}, weight double")
+        given = spark.createDataFrame([(source, float(weight)) for source, weight in weights.items()],
+                                      f"given {dict(sizes.dtypes)['source']}, weight double")
         weighted = (sizes.join(given, sizes.source.eqNullSafe(given.given), "left")
                     .select("source", "bytes", F.coalesce("weight", F.lit(0.0)).alias("weight")))
     sums = weighted.agg(F.sum("bytes"), F.sum("weight")).first()
