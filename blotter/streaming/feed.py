@@ -139,8 +139,9 @@ def daily_type_counts_stream(spark: SparkSession, source: str,
     allowance for arrival disorder, so a day is emitted (append mode) once no
     on-time message can still reach it.  Late messages are appended,
     deduplicated by feed_id, to their own table.  When the input ends, the
-    days still open are computed from the tail of the feed above the final
-    watermark and added to the result, so every day is covered.
+    days still open, which are those after the last day written, are computed
+    from the tail of the feed and added to the result, so every day is covered
+    once however often the job runs.
     """
     _use_rocksdb(spark)
     out, ck = _paths(spark, "daily_type_counts", source)
@@ -162,10 +163,10 @@ def daily_type_counts_stream(spark: SparkSession, source: str,
     _finish(counts_q)
     _finish(late_q)
     closed = spark.read.parquet(out) if _has_rows_dir(spark, out) else None
-    watermark = _final_watermark(counts_q)
+    counted_until = closed.agg(F.max("window_end")).first()[0] if closed is not None else None
     tail = spark.read.schema(schema.INCIDENT_FEED).parquet(source)
-    if watermark is not None:
-        tail = tail.where(F.col("event_time") >= F.date_trunc("day", F.lit(watermark).cast("timestamp")))
+    if counted_until is not None:
+        tail = tail.where(F.col("event_time") >= F.lit(counted_until))
     open_days = daily_type_counts(tail)
     if closed is None:
         return open_days
@@ -176,14 +177,6 @@ def _has_rows_dir(spark: SparkSession, path: str) -> bool:
     return _exists(spark, posixpath.join(path, "_spark_metadata"))
 
 
-def _final_watermark(query: StreamingQuery) -> str | None:
-    progress = query.lastProgress or {}
-    wm = (progress.get("eventTime") or {}).get("watermark")
-    if not wm or wm.startswith("1970-01-01T00:00:00"):
-        return None
-    return wm.replace("T", " ").rstrip("Z")
-
-
 def city_latest(versions: DataFrame) -> DataFrame:
     """Per city of the newest versions: reports, arrests and the most recent report."""
     latest = F.max(F.struct("event_time", "crime_id", "crime_type", "location"))

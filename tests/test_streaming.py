@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from blotter.operators import upsert
 from blotter.schema import INCIDENT_FEED
 from blotter.streaming import feed
 
@@ -22,3 +24,56 @@ def test_dedupe_stream_across_restarts(spark, data_root, tmp_path):
     distinct_ids = messages.select("feed_id").distinct().count()
     assert first <= second.count() == again.count() == distinct_ids
     assert second.select("feed_id").distinct().count() == distinct_ids
+
+
+def test_daily_counts_are_the_same_on_every_run(spark, data_root, tmp_path):
+    messages = spark.read.schema(INCIDENT_FEED).parquet(os.path.join(data_root, "sf0.001", "incident_feed.parquet"))
+    cut = messages.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    landing = str(tmp_path / "landing")
+
+    def check():
+        expected = feed.daily_type_counts(spark.read.schema(INCIDENT_FEED).parquet(landing))
+        counted = feed.daily_type_counts_stream(spark, landing)
+        assert counted.count() == expected.count()
+        assert counted.select(expected.columns).exceptAll(expected).count() == 0
+
+    messages.where(F.col("received_at") <= cut).write.parquet(os.path.join(landing, "part=1"))
+    for _ in range(3):
+        check()
+    messages.where(F.col("received_at") > cut).write.parquet(os.path.join(landing, "part=2"))
+    for _ in range(2):
+        check()
+
+
+def version(crime_id, feed_id, city):
+    """A store row made up for the test; without a feed_id it is a base row."""
+    received = None if feed_id is None else datetime(2025, 1, feed_id)
+    return (crime_id, *[None] * 2, city, *[None] * 8, "base" if feed_id is None else "feed", received, feed_id, None)
+
+
+def test_version_table_survives_interrupted_writes(spark, tmp_path):
+    path = str(tmp_path / "versions")
+
+    def rows(*versions):
+        return spark.createDataFrame(list(versions), upsert.STORE_SCHEMA)
+
+    def content():
+        return {row.crime_id: row.city for row in upsert.VersionTable(spark, path).read().collect()}
+
+    def interrupt(name):
+        rows(version("lost", 9, "x")).write.parquet(f"{path}/{name}")
+        os.remove(f"{path}/{name}/_SUCCESS")
+
+    interrupt("0000000000-full")
+    table = upsert.VersionTable(spark, path, max_deltas=3)
+    assert not table.exists()
+    table.initialize(rows(version("a", None, "old"), version("b", None, "base")))
+    assert content() == {"a": "old", "b": "base"}
+    interrupt("0000000002-delta")
+    assert content() == {"a": "old", "b": "base"}
+    for feed_id, city in ((3, "new"), (2, "older"), (3, "new")):
+        table.merge(rows(version("a", feed_id, city)))
+        assert content() == {"a": "new", "b": "base"}
+    table.merge(rows(version("c", 1, "first")))
+    assert content() == {"a": "new", "b": "base", "c": "first"}
+    assert upsert.VersionTable(spark, path)._current()[0].endswith("-full")
