@@ -31,19 +31,14 @@ def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_incidents_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw CSV export with report headers ("Crime ID", "Date", ...), canonical names out.
 
-    Every field is read as declared text or number (no inference); values are
-    kept as typed so that the null tokens are resolved by the enrich step.
+    Columns are found by their header, in any order.  Quoted fields may hold
+    commas, line breaks and doubled quotes.  Text is kept as typed, so that the
+    null tokens are resolved by the enrich step; a number that can't be read
+    becomes null.
     """
-    csv_schema = ", ".join(
-        f"`{label}` {schema.INCIDENTS[name].dataType.simpleString()}"
-        for label, name in schema.CSV_HEADER_NAMES.items())
-    raw = (spark.read.schema(csv_schema)
-           .option("header", True)
-           .option("mode", "PERMISSIVE")
-           .option("nullValue", None)
-           .option("emptyValue", "")
-           .csv(path))
-    return raw.select([F.col(f"`{label}`").alias(name)
+    raw = (spark.read.option("header", True).option("multiLine", True)
+           .option("quote", '"').option("escape", '"').option("emptyValue", "").csv(path))
+    return raw.select([F.col(f"`{label}`").try_cast(schema.INCIDENTS[name].dataType).alias(name)
                        for label, name in schema.CSV_HEADER_NAMES.items()])
 
 
