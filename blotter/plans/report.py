@@ -195,6 +195,10 @@ def comparison_report(enriched: DataFrame, run_dir: str) -> DataFrame:
     return comparison_summary(enriched, write_section(enriched, COMPARISON_TABLES, run_dir))
 
 
+# Segmentation tables with a row per incident.
+FULL_SIZE_TABLES = frozenset({"incident_cluster_assignments"})
+
+
 def segmentation_tables(enriched: DataFrame) -> tuple[dict[str, DataFrame], int]:
     """Sweep, labels, profiles, fingerprints, PCA view and Ward grouping of cities, and the chosen k."""
     rows = materialize(features.feature_rows(enriched), "feature-rows")
@@ -222,8 +226,8 @@ def segmentation_tables(enriched: DataFrame) -> tuple[dict[str, DataFrame], int]
 
 def segmentation_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """Headline of the segmentation: chosen k and its scores, variance of the 2-D view,
-    the largest segment's profile, the arrest rate over all labelled rows and the
-    number of city groups."""
+    the largest segment's profile, the plain mean of the segments' arrest rates and
+    the number of city groups."""
     chosen = tables["kmeans_sweep"].where(F.col("chosen")).agg(
         F.first("k").alias("chosen_k"), F.first("silhouette").alias("silhouette"),
         F.first("inertia").alias("inertia"))
@@ -232,7 +236,7 @@ def segmentation_summary(tables: dict[str, DataFrame]) -> DataFrame:
     largest = profiles.agg(
         F.max(F.struct("size", (-F.col("cluster")).alias("o"), "cluster", "avg_hour", "avg_severity",
                        "arrest_rate", "top_crime", "top_city")).alias("p"),
-        F.try_divide(F.sum(F.col("size") * F.col("arrest_rate")), F.sum("size")).alias("arrest_rate"),
+        F.avg("arrest_rate").alias("arrest_rate"),
         F.sum("size").alias("labelled"))
     groups = tables["city_clusters"].agg(F.countDistinct("cluster").alias("city_groups"))
     row = _one_row(chosen, view, largest, groups)
@@ -250,7 +254,8 @@ def segmentation_summary(tables: dict[str, DataFrame]) -> DataFrame:
 def segmentation_report(enriched: DataFrame, run_dir: str) -> DataFrame:
     """Write the segmentation tables into ``run_dir``; return the segmentation headline row."""
     tables, _ = segmentation_tables(enriched)
-    written = {name: write_table(_single_file(df), posixpath.join(run_dir, "segmentation", name))
+    written = {name: write_table(df if name in FULL_SIZE_TABLES else _single_file(df),
+                                 posixpath.join(run_dir, "segmentation", name))
                for name, df in tables.items()}
     return segmentation_summary(written)
 
@@ -276,7 +281,7 @@ def incident_report(raw: DataFrame, enrich, run_dir: str) -> DataFrame:
     summaries = {name: BUILDERS[name](enriched) for name in BUILDERS}
     seg_tables, _ = segmentation_tables(enriched)
     write_summaries(spark, {k: v for k, v in seg_tables.items() if k != "city_clusters"},
-                    run_dir, "segmentation")
+                    run_dir, "segmentation", FULL_SIZE_TABLES)
     summaries["city_clusters"] = seg_tables["city_clusters"]
     catalog = write_summaries(spark, summaries, run_dir, "tables")
     return write_table(catalog.coalesce(1), posixpath.join(run_dir, "catalog"))

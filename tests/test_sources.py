@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.enrich import enrich
 from blotter.schema import CSV_HEADER_NAMES
+from blotter.sources import sinks
 from blotter.sources.tables import read_incidents, read_incidents_csv
 
 
@@ -16,7 +17,7 @@ def test_csv_export_round_trip(spark, data_root, tmp_path):
     export = str(tmp_path / "export")
     labels = {name: label for label, name in CSV_HEADER_NAMES.items()}
     (raw.select([F.col(c).alias(labels[c]) for c in raw.columns])
-     .write.option("header", True)
+     .write.option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(export))
     back = read_incidents_csv(spark, export)
@@ -25,3 +26,22 @@ def test_csv_export_round_trip(spark, data_root, tmp_path):
     want, got = enrich(raw), enrich(back)
     assert want.exceptAll(got).count() == 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_csv_export_with_quotes_breaks_and_other_column_order(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_text('City,Crime ID,Location,Date,Time,Latitude,Longitude,Crime Type,Number of Crimes,'
+                    'Number of Arrests,Arrest Made,Severity\n'
+                    'Austin,CR-1,"Bar ""Blue"", Main St",2025-01-02,04:16,30.1,-97.7,Theft,1,0,No Arrest,Low\n'
+                    '"Tulsa","CR-2","Gate 3,\nNorth Yard",N/A,4:6,oops,,Fraud,1,2,Arrest Made,Medium\n')
+    one, two = sorted(read_incidents_csv(spark, str(path)).collect())
+    assert (one.crime_id, one.city, one.location, one.latitude) == ("CR-1", "Austin", 'Bar "Blue", Main St', 30.1)
+    assert (two.crime_id, two.location, two.date_str, two.latitude) == ("CR-2", "Gate 3,\nNorth Yard", "N/A", None)
+    assert (two.number_of_arrests, two.severity) == (2, "Medium")
+
+
+def test_full_size_tables_keep_their_partitions(spark, tmp_path):
+    rows = spark.range(100, numPartitions=4)
+    sinks.write_summaries(spark, {"summary": rows, "per_row": rows}, str(tmp_path), "run", frozenset({"per_row"}))
+    assert len(list((tmp_path / "run" / "summary").glob("part-*"))) == 1
+    assert len(list((tmp_path / "run" / "per_row").glob("part-*"))) == 4
