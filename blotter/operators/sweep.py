@@ -178,9 +178,9 @@ def run_sweep(rows: DataFrame, scale: Scaling, k_values=K_VALUES, restarts: int
     """Seed and iterate every (k, restart) run together; keep the best run per k.
 
     Runs stop on a relative center shift of ``tolerance`` (as common k-means
-    implementations do); the run at the chosen k is then iterated until its
+    implementations do).  The best run of every k is then iterated until its
     labels no longer change, so that every point is nearest its own cluster's
-    mean.
+    mean, and inertia and silhouette describe the same labels.
     """
     spark = rows.sparkSession
     points = prepared_points(rows, scale)
@@ -193,6 +193,9 @@ def run_sweep(rows: DataFrame, scale: Scaling, k_values=K_VALUES, restarts: int
     for r in runs:
         if r.k not in best or r.inertia < best[r.k].inertia:
             best[r.k] = r
+    for r in best.values():
+        r.done = r.converged
+    _lloyd(spark, points, list(best.values()), max_iterations + max((r.iterations for r in best.values()), default=0))
     sil: dict[int, float | None] = {k: None for k in best}
     chosen = None
     if with_silhouette and best:
@@ -204,10 +207,6 @@ def run_sweep(rows: DataFrame, scale: Scaling, k_values=K_VALUES, restarts: int
         scored = [(v, -k) for k, v in sil.items() if v is not None]
         if scored:
             chosen = -max(scored)[1]
-    if chosen is not None and not best[chosen].converged:
-        final = best[chosen]
-        final.done = False
-        _lloyd(spark, points, [final], max_iterations + final.iterations, strict=True)
     return SweepResult(runs=runs, best=best, silhouette=sil, chosen_k=chosen, points=points)
 
 
