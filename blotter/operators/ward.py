@@ -16,6 +16,8 @@ the sequential merge order.
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -109,9 +111,32 @@ def ward_linkage(vectors: DataFrame) -> DataFrame:
         frame.unpersist()
     if merges is None:
         return spark.createDataFrame([], "step int, left array<string>, right array<string>, height double, size int")
-    order = Window.orderBy("height", "round", F.col("left")[0], F.col("right")[0])
-    return merges.select(F.row_number().over(order).cast("int").alias("step"),
-                         "left", "right", "height", "size")
+    steps = [(i + 1, *merge) for i, merge in enumerate(
+        in_merge_order([tuple(row) for row in merges.select("left", "right", "height", "size").collect()]))]
+    return spark.createDataFrame(steps, "step int, left array<string>, right array<string>, height double, size int")
+
+
+def in_merge_order(merges: list[tuple]) -> list[tuple]:
+    """(left, right, height, size) merges as one-at-a-time merging makes them.
+
+    The next merge is the lowest of those whose two parts exist; of equal heights
+    the one with the smallest first members.  One merge per entity but one.
+    """
+    waiting = {tuple(part): merge for merge in merges for part in merge[:2] if len(part) > 1}
+    missing = {id(merge): sum(len(part) > 1 for part in merge[:2]) for merge in merges}
+    ready = [(merge[2], merge[0][0], merge[1][0], i) for i, merge in enumerate(merges) if not missing[id(merge)]]
+    numbers = {id(merge): i for i, merge in enumerate(merges)}
+    heapq.heapify(ready)
+    ordered = []
+    while ready:
+        merge = merges[heapq.heappop(ready)[3]]
+        ordered.append(merge)
+        after = waiting.get(tuple(sorted([*merge[0], *merge[1]])))
+        if after is not None:
+            missing[id(after)] -= 1
+            if not missing[id(after)]:
+                heapq.heappush(ready, (after[2], after[0][0], after[1][0], numbers[id(after)]))
+    return ordered
 
 
 def cut(linkage: DataFrame, entities: DataFrame, applied) -> DataFrame:
