@@ -35,13 +35,12 @@ def feature_rows(enriched: DataFrame, extra: list[str] | None = None) -> DataFra
     ``extra`` names further enriched columns to carry along (labels, fields
     to profile), so later steps need no join back to the incidents.
     """
-    present = None
-    for f in FEATURES:
-        cond = F.col(f).isNotNull()
-        present = cond if present is None else present & cond
-    return enriched.where(present).select(
-        "crime_id", *[F.col(f).cast("double").alias(f) for f in FEATURES],
-        "arrest_flag", "number_of_arrests", *(extra or []))
+    # Behind explode() the null filter can't move below the projection, where it
+    # would parse date and time once more for every feature.
+    parsed = F.explode(F.array(F.struct(*[F.col(f).cast("double").alias(f) for f in FEATURES])))
+    found = enriched.withColumn("_features", parsed).dropna(subset=[f"_features.{f}" for f in FEATURES])
+    return found.select("crime_id", *[f"_features.{f}" for f in FEATURES],
+                        "arrest_flag", "number_of_arrests", *(extra or []))
 
 
 _FEATURE_ROWS_CTE = with_enriched("""
