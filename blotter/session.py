@@ -23,7 +23,6 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
-    "spark.driver.memory": "16g",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -52,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     warehouse directory is used.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return configured or posixpath.join(_warehouse(spark), "_checkpoints")
 
 

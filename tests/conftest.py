@@ -23,6 +23,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="blotter-tests-")
     session = build_session("local[*]", conf={
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "12g",
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
         "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
     })
