@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators import (approx, counts, crosstab, features, kmeans, kpis, lookups, quality,
+from blotter.operators import (approx, counts, crosstab, features, kmeans, kpis, lookups, patterns, quality,
                                segments, silhouette, sweep, upsert, ward)
 from blotter.operators.enrich import enrich
 from blotter.plans import ingest, report
@@ -357,3 +357,23 @@ def segmentation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incident_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the whole report into a fresh run folder; returns its catalog."""
     return report.incident_report(read_incidents(spark, tables_dir), enrich, _report_dir(spark, tables_dir))
+
+
+def city_type_mix_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.city_type_mix_drift(enriched_incidents(spark, tables_dir))
+
+
+def year_to_date_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.year_to_date_comparison(enriched_incidents(spark, tables_dir))
+
+
+def repeat_incident_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.repeat_incident_series(enriched_incidents(spark, tables_dir))
+
+
+def arrest_factor_association(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.arrest_factor_association(enriched_incidents(spark, tables_dir))
+
+
+def incident_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.incident_history(approx.dedupe_feed(read_feed(spark, tables_dir)))
