@@ -33,7 +33,3 @@ def block_domain(spark: SparkSession) -> DataFrame:
 
 def hour_domain(spark: SparkSession) -> DataFrame:
     return spark.range(24).select(F.col("id").cast("int").alias("hour"))
-
-
-def month_domain(spark: SparkSession) -> DataFrame:
-    return literal_rows(spark, [(i + 1, m) for i, m in enumerate(MONTHS)], ["month", "month_name"])

@@ -21,7 +21,6 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from blotter.operators.enrich import with_enriched
 
@@ -226,5 +225,3 @@ def weighted_points(rows: DataFrame, scale: Scaling, label: str | None = None) -
     pts = rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("w"))
     return pts.select(F.xxhash64(*FEATURES).alias("pid"), *keys, "w", *scale.z_columns())
 
-
-POINT_SCHEMA_FIELDS = [T.StructField(z, T.DoubleType()) for z in Z_COLUMNS]

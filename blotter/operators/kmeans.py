@@ -92,11 +92,6 @@ def _points(rows: DataFrame, scale: Scaling, extra: list[str] | None = None) ->
     return weighted_points(rows, scale).checkpoint()
 
 
-def _centroid_frame(spark, rows: list[tuple]) -> DataFrame:
-    cols = "cluster int, size bigint, " + ", ".join(f"c_{f} double" for f in FEATURES)
-    return spark.createDataFrame(rows, cols)
-
-
 def lloyd_step(rows: DataFrame, scale: Scaling) -> DataFrame:
     """One assignment and update from the severity-level start centroids."""
     spark = rows.sparkSession

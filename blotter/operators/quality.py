@@ -25,7 +25,8 @@ REJECT_REASONS = ["missing_crime_id", "bad_date", "bad_time"]
 
 def duplicate_incidents(raw: DataFrame) -> DataFrame:
     """Report ids on two or more rows: copies and distinct versions (nulls equal)."""
-    per_version = (raw.where(F.col("crime_id").isNotNull())
+    # Rows dealt out by id serve both aggregates.
+    per_version = (raw.where(F.col("crime_id").isNotNull()).repartition("crime_id")
                    .groupBy(*INCIDENT_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
     return (per_version.groupBy("crime_id")
             .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"))

@@ -20,11 +20,10 @@ ASSIGNMENT_COLUMNS = ["crime_id", "date", "time_str", "city", "location", "crime
 
 def labelled_incidents(enriched: DataFrame, scale: Scaling, centroids: list[tuple[float, ...]]) -> DataFrame:
     """Enriched rows with all five features present, their z-vector and their cluster."""
-    present = None
-    for f in FEATURES:
-        cond = F.col(f).isNotNull()
-        present = cond if present is None else present & cond
-    feats = enriched.where(present).withColumns({f"_f_{f}": F.col(f).cast("double") for f in FEATURES})
+    # As in feature_rows: behind explode() the null filter doesn't parse the fields again.
+    parsed = F.explode(F.array(F.struct(*[F.col(f).cast("double").alias(f"_f_{f}") for f in FEATURES])))
+    feats = (enriched.withColumn("_features", parsed).dropna(subset=[f"_features._f_{f}" for f in FEATURES])
+             .select(*enriched.columns, "_features.*"))
     z = [((F.col(f"_f_{f}") - F.lit(scale.mean[i])) / F.lit(scale.std_pop[i])
           if scale.std_pop[i] else F.lit(0.0)).alias(Z_COLUMNS[i]) for i, f in enumerate(FEATURES)]
     with_z = feats.select("*", *z)

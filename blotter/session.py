@@ -88,6 +88,21 @@ def single_threaded_workers(spark: SparkSession) -> None:
         env.setdefault(key, "1")
 
 
+_written: list[str] = []
+
+
+def remove_intermediates(spark: SparkSession) -> None:
+    """Delete the tables that ``materialize`` has written in this process.
+
+    Call it once the results are stored: frames that still read such a table fail
+    afterwards.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    while _written:
+        path = hadoop_path(_written.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet into the shared checkpoint folder and read it back.
 
@@ -98,4 +113,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = posixpath.join(checkpoint_root(spark), "tables", f"{name}-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
+    _written.append(path)
     return spark.read.schema(df.schema).parquet(path)

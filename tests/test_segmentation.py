@@ -11,7 +11,7 @@ import itertools
 import numpy as np
 import pytest
 
-from blotter.operators import features, kmeans, ward
+from blotter.operators import features, kmeans, segments, sweep, ward
 from blotter.operators.enrich import enrich
 from blotter.schema import INCIDENTS
 
@@ -113,3 +113,70 @@ def test_ward_cut_gives_requested_groups(spark):
     assert cut["cluster"].nunique() == 3
     sizes = cut.groupby("cluster").size()
     assert (sizes.to_numpy() == cut.groupby("cluster")["group_size"].first().to_numpy()).all()
+
+
+def feature_matrix(rows):
+    raw = rows.toPandas()[features.FEATURES].to_numpy(dtype=float)
+    return (raw - raw.mean(axis=0)) / raw.std(axis=0)
+
+
+def exact_silhouette(z, labels):
+    """Mean silhouette over all rows; a row alone in its cluster counts 0."""
+    distance = np.sqrt(((z[:, None, :] - z[None, :, :]) ** 2).sum(axis=2))
+    values = []
+    for i, own in enumerate(labels):
+        size = (labels == own).sum()
+        inside = distance[i, labels == own].sum() / max(size - 1, 1)
+        outside = min(distance[i, labels == other].mean() for other in set(labels) - {own})
+        values.append(0.0 if size == 1 else (outside - inside) / max(inside, outside, 1e-300))
+    return np.mean(values)
+
+
+def test_sweep_figures_belong_to_its_labels(enriched):
+    rows = features.feature_rows(enriched)
+    scale = features.scaling(rows)
+    result = sweep.run_sweep(rows, scale, k_values=(2, 3, 4), restarts=3)
+    z = feature_matrix(rows)
+    table = {row.k: row for row in sweep.sweep_table(result).collect()}
+    for k, run in result.best.items():
+        distance = ((z[:, None, :] - run.centers[None, :, :]) ** 2).sum(axis=2)
+        labels = distance.argmin(axis=1)
+        assert np.allclose([z[labels == c].mean(axis=0) for c in range(k)], run.centers)
+        assert table[k].inertia == pytest.approx(distance.min(axis=1).sum(), rel=1e-9)
+        assert table[k].silhouette == pytest.approx(exact_silhouette(z, labels), rel=1e-6)
+    assert [k for k, row in table.items() if row.chosen] == [max(table, key=lambda k: (table[k].silhouette, -k))]
+
+
+def test_segments_describe_the_labelled_rows(enriched):
+    rows = features.feature_rows(enriched)
+    scale = features.scaling(rows)
+    result = sweep.run_sweep(rows, scale, k_values=(3,), restarts=2)
+    labelled = segments.labelled_incidents(enriched, scale, sweep.canonical_centroids(result.best[3]))
+    assigned = segments.incident_cluster_assignments(labelled).toPandas()
+    assert len(assigned) == rows.count()
+    sizes = assigned.groupby("cluster").size()
+    assert sizes.sort_index().tolist() == sorted(sizes, reverse=True)
+    pdf = labelled.toPandas()
+    for row in segments.cluster_profiles(labelled).collect():
+        own = pdf[pdf["cluster"] == row.cluster]
+        assert row["size"] == len(own) and row.avg_hour == pytest.approx(own["hour"].mean())
+        assert row.arrest_rate == pytest.approx(own["arrest_flag"].mean())
+        assert row.top_city == own["city"].value_counts().sort_index().idxmax()
+    for row in segments.cluster_fingerprints(labelled, scale).collect():
+        own = pdf[pdf["cluster"] == row.cluster]
+        expected = (own[row.feature].mean() - pdf[row.feature].mean()) / pdf[row.feature].astype(float).std()
+        assert row.fingerprint == pytest.approx(expected, rel=1e-9, abs=1e-9)
+
+
+def test_principal_components_match_an_eigendecomposition(enriched, spark):
+    rows = features.feature_rows(enriched)
+    scale, covariance = features.fit_scaling_and_covariance(rows)
+    model = features.pca(covariance)
+    z = feature_matrix(rows)
+    _, singular, directions = np.linalg.svd(z, full_matrices=False)
+    ratios = [row.variance_ratio for row in features.pca_variance(model, spark).orderBy("component").collect()]
+    assert np.allclose(ratios, (singular ** 2 / (singular ** 2).sum())[:2])
+    loadings = np.array([row.loading for row in features.pca_loadings(model, spark).collect()]).reshape(2, -1)
+    assert np.allclose(np.abs(loadings), np.abs(directions[:2]), atol=1e-8)
+    scores = features.pca_scores(rows, scale, model).toPandas()[["pc1", "pc2"]].to_numpy()
+    assert np.allclose(np.sort(scores, axis=0), np.sort(z @ loadings.T, axis=0), atol=1e-8)
