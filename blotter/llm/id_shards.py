@@ -34,7 +34,8 @@ SHARD_IDS = 1 << 18
 MAX_WORDS = 600_000
 MAX_KEPT_WORD = 64
 
-MARKS = frozenset(".,;:!?")
+#: Punctuation marks that often end a word.
+MARKS = ".,;:!?"
 
 SHARD_SCHEMA = ("part int, shard int, first_id long, last_id long, start long, n_ids long, width int, "
                 "keys array<long>, repeats array<int>, seeds binary, fingerprints binary, offsets binary, "
@@ -55,6 +56,8 @@ class WordEncoder:
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.codes = [i.to_bytes(self.width, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.marks = {mark: ids.tobytes() for mark, ids in zip(MARKS, self._tokenize(list(MARKS)))}
         self.words: dict[str, bytes] = {"": b""}
 
     def _tokenize(self, texts: list[str]) -> list[np.ndarray]:
@@ -64,14 +67,19 @@ class WordEncoder:
     def _new(self, words: list[str]) -> dict[str, bytes]:
         """Ids of words not seen before.
 
-        A run of letters has one token that ends a word, and so has a punctuation
-        mark after it.  Words made of these are encoded as one text and told apart
-        afterwards.
+        Plain English letters reach the merge model unchanged but for their case, so
+        it is asked directly.  Of the others, a run of letters has one token that
+        ends a word, and so has a punctuation mark after it.  Words made of these are
+        encoded as one text and told apart afterwards.
         """
-        plain, parts = [], []
+        direct, plain, parts = {}, [], []
+        merge, codes, marks = self.tokenizer.model.tokenize, self.codes, self.marks
         for word in words:
-            letters = word[:-1] if word[-1] in MARKS else word
-            if letters.lower().isalpha():
+            letters = word[:-1] if word[-1] in marks else word
+            if letters.isascii() and letters.isalpha():
+                ids = b"".join([codes[token.id] for token in merge(letters.lower())])
+                direct[word] = ids if letters is word else ids + marks[word[-1]]
+            elif letters.lower().isalpha():
                 plain.append(word)
                 parts.append(1 + (letters != word))
         (ids,) = self._tokenize([" ".join(plain)])
@@ -80,6 +88,7 @@ class WordEncoder:
         if len(ends) == sum(parts):
             data, ends = ids.tobytes(), ends[np.cumsum(parts, dtype=np.int64) - 1].tolist()
             found = {word: data[first:end] for word, first, end in zip(plain, [0, *ends], ends)}
+        found |= direct
         others = [word for word in words if word not in found]
         return found | {word: ids.tobytes() for word, ids in zip(others, self._tokenize(others))}
 
@@ -244,7 +253,8 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
                     "ids": [shard.ids[offset:offset + length].astype("<u4").tobytes()
                             for offset, length in zip(offsets, lengths)]})
 
-    return stored.join(parts, "part").mapInPandas(documents, "doc_id long, start long, ids binary")
+    # One small row for each task that wrote, so the payloads need not move.
+    return stored.join(F.broadcast(parts), "part").mapInPandas(documents, "doc_id long, start long, ids binary")
 
 
 def fetch(spark: SparkSession, path: str, doc_id: int) -> list[int] | None:
