@@ -34,8 +34,9 @@ SHARD_IDS = 1 << 18
 MAX_WORDS = 600_000
 MAX_KEPT_WORD = 64
 
-#: Punctuation marks that often end a word.
-MARKS = ".,;:!?"
+#: Punctuation that may follow a word's letters, and how many runs of it are kept with their ids.
+MARKS = "!#$%&*+,-./:;=>?@\\^_|~)]}"
+MAX_MARKS = 10_000
 
 SHARD_SCHEMA = ("part int, shard int, first_id long, last_id long, start long, n_ids long, width int, "
                 "keys array<long>, repeats array<int>, seeds binary, fingerprints binary, offsets binary, "
@@ -57,7 +58,7 @@ class WordEncoder:
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.codes = [i.to_bytes(self.width, "little") for i in range(self.tokenizer.get_vocab_size())]
-        self.marks = {mark: ids.tobytes() for mark, ids in zip(MARKS, self._tokenize(list(MARKS)))}
+        self.marks: dict[str, bytes] = {"": b""}
         self.words: dict[str, bytes] = {"": b""}
 
     def _tokenize(self, texts: list[str]) -> list[np.ndarray]:
@@ -67,38 +68,52 @@ class WordEncoder:
     def _new(self, words: list[str]) -> dict[str, bytes]:
         """Ids of words not seen before.
 
-        Plain English letters reach the merge model unchanged but for their case, so
-        it is asked directly.  Of the others, a run of letters has one token that
-        ends a word, and so has a punctuation mark after it.  Words made of these are
-        encoded as one text and told apart afterwards.
+        A word is often letters with punctuation after them, and these are pieces of
+        their own.  English letters reach the merge model unchanged but for their
+        case, so it is asked directly, once for all words with the same letters.
+        Words of other letters are encoded as one text and told apart afterwards: a
+        run of letters has one token that ends a word.
         """
-        direct, plain, parts = {}, [], []
-        merge, codes, marks = self.tokenizer.model.tokenize, self.codes, self.marks
+        found, plain, stems, tails = {}, [], [], []
+        merge, codes, known = self.tokenizer.model.tokenize, self.codes, self.words
         for word in words:
-            letters = word[:-1] if word[-1] in marks else word
-            if letters.isascii() and letters.isalpha():
-                ids = b"".join([codes[token.id] for token in merge(letters.lower())])
-                direct[word] = ids if letters is word else ids + marks[word[-1]]
-            elif letters.lower().isalpha():
+            stem = word.rstrip(MARKS)
+            if not stem.isalpha():
+                continue
+            tail = word[len(stem):]
+            if tail and tail not in self.marks:
+                if len(self.marks) > MAX_MARKS:
+                    continue
+                self.marks[tail] = self._tokenize([tail])[0].tobytes()
+            if stem.isascii():
+                letters = stem.lower()
+                ids = known.get(letters) or found.get(letters)
+                if ids is None:
+                    ids = found[letters] = b"".join([codes[token.id] for token in merge(letters)])
+                found[word] = ids + self.marks[tail]
+            elif stem.lower().isalpha():
                 plain.append(word)
-                parts.append(1 + (letters != word))
-        (ids,) = self._tokenize([" ".join(plain)])
-        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * self.width
-        found = {}
-        if len(ends) == sum(parts):
-            data, ends = ids.tobytes(), ends[np.cumsum(parts, dtype=np.int64) - 1].tolist()
-            found = {word: data[first:end] for word, first, end in zip(plain, [0, *ends], ends)}
-        found |= direct
+                stems.append(stem)
+                tails.append(self.marks[tail])
+        (ids,) = self._tokenize([" ".join(stems)])
+        ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * self.width).tolist()
+        if len(ends) == len(stems):
+            data = ids.tobytes()
+            found.update((word, data[first:end] + tail)
+                         for word, first, end, tail in zip(plain, [0, *ends], ends, tails))
         others = [word for word in words if word not in found]
-        return found | {word: ids.tobytes() for word, ids in zip(others, self._tokenize(others))}
+        found.update((word, ids.tobytes()) for word, ids in zip(others, self._tokenize(others)))
+        return found
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned integers of ``width`` bytes."""
         words = text.replace("\n", " ").split(" ")
         ids = list(map(self.words.get, words))
-        if None in ids:
-            found = self._new(list({word for word, known in zip(words, ids) if known is None}))
-            ids = [found[word] if known is None else known for word, known in zip(words, ids)]
+        new = [i for i, known in enumerate(ids) if known is None]
+        if new:
+            found = self._new(list({words[i] for i in new}))
+            for i in new:
+                ids[i] = found[words[i]]
             if len(self.words) > MAX_WORDS:
                 self.words = {"": b""}
             self.words.update((word, own) for word, own in found.items() if len(word) <= MAX_KEPT_WORD)

@@ -165,6 +165,21 @@ def test_token_shards_read_back(spark, odd_texts, tmp_path, monkeypatch):
     assert id_shards.fetch(spark, path, 500) is None
 
 
+def test_word_encoder_equals_the_tokenizer(monkeypatch):
+    tokenizers = pytest.importorskip("tokenizers")
+    content = tokenizer_file(id_shards.DEFAULT_TOKENIZER)
+    tokenizer = tokenizers.Tokenizer.from_buffer(content)
+    encoder = id_shards.WordEncoder(content)
+    monkeypatch.setattr(id_shards, "MAX_WORDS", 500)
+    monkeypatch.setattr(id_shards, "MAX_MARKS", 50)
+    rng = random.Random(3)
+    letters = "aAbzéÉßΣσİıǅ中אا ’'.,!?&$*#-_<>|/()[]~^+=@\"19½²\t\n\r\u00a0\u0301\u200b\ufeff"
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 25))) for _ in range(5000)]
+    for text in [*texts, "foo<|endoftext|>. it's 's don't,' I'D", "Word word, WORD!? word."]:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), dtype="<u2").tolist() == ids, text
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 50, 4000])
 def test_perfect_hash_is_minimal(size):
     hashes = id_shards.hashed_keys(np.arange(size) * 7, np.zeros(size, dtype=int))
