@@ -1,11 +1,9 @@
 """Completion of sparse (row, column) counts to a full grid.
 
 Summary tables such as type share by year list every (row, column) pair,
-0 where no incident falls.  The column domain is a categorical list (crime
-types, years); it is read once and checked against ``max_inline``.  Under
-that size the grid is generated by exploding a literal array on each row
-key, with no join partner to shuffle.  Above it, an exact bucketed
-equi-join spreads the product over many tasks.
+0 where no incident falls.  The counts are written once, so the keys are read
+from them and not from the incidents again, and a bucketed equi-join spreads
+the pairs over many tasks.
 """
 
 from __future__ import annotations
@@ -13,24 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_INLINE_VALUES = 10_000
+from blotter.session import materialize
+
 PRODUCT_BUCKETS = 64
 
 
-def complete_grid(counts: DataFrame, row_key: str, col_key: str, value_col: str,
-                  max_inline: int = MAX_INLINE_VALUES) -> DataFrame:
+def complete_grid(counts: DataFrame, row_key: str, col_key: str, value_col: str) -> DataFrame:
     """All (row_key, col_key) pairs of keys present in ``counts``; missing values 0."""
-    rows = counts.select(row_key).distinct()
-    head = counts.select(col_key).distinct().limit(max_inline + 1).collect()
-    if len(head) <= max_inline:
-        values = sorted(r[0] for r in head)
-        if not values:
-            return counts.limit(0)
-        grid = rows.select(row_key, F.explode(F.array(*[F.lit(v) for v in values])).alias(col_key))
-    else:
-        cols = counts.select(col_key).distinct().withColumn(
-            "_b", F.pmod(F.xxhash64(col_key), F.lit(PRODUCT_BUCKETS)))
-        spread = rows.select(row_key, F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_BUCKETS - 1))).alias("_b"))
-        grid = spread.join(cols, "_b").drop("_b")
-    return (grid.join(counts, [row_key, col_key], "left")
+    counts = materialize(counts, "grid-counts")
+    buckets = F.sequence(F.lit(0), F.lit(PRODUCT_BUCKETS - 1))
+    rows = counts.select(row_key).distinct().withColumn("_b", F.explode(buckets))
+    cols = counts.select(col_key).distinct().withColumn(
+        "_b", F.pmod(F.xxhash64(col_key), F.lit(PRODUCT_BUCKETS)).cast("int"))
+    return (rows.join(cols, "_b").drop("_b").join(counts, [row_key, col_key], "left")
             .withColumn(value_col, F.coalesce(F.col(value_col), F.lit(0).cast("long"))))

@@ -16,6 +16,7 @@ from blotter.functions.calendar import TIME_BLOCKS, WEEKDAYS
 from blotter.functions.text import text_or_empty
 from blotter.operators import counts
 from blotter.operators.enrich import with_enriched
+from blotter.session import materialize
 
 LATEST_FIELDS = ["crime_id", "date", "time_str", "hour", "minute", "city", "location",
                  "crime_type", "severity"]
@@ -55,25 +56,24 @@ def _latest_text(latest: Column) -> Column:
 
 def live_feed_kpis(enriched: DataFrame) -> DataFrame:
     """Five rows (metric, value): totals, latest-year rows, top type, cities, latest report."""
-    rows = enriched.agg(F.count(F.lit(1)).alias("total"),
-                        F.count_distinct("city").alias("cities"),
-                        _latest_struct(enriched).alias("latest"))
-    row_kpis = rows.select(F.inline(F.array(
-        F.struct(*_kpi(1, F.lit("Total incidents (all years)"), F.col("total"))),
-        F.struct(*_kpi(4, F.lit("Cities covered"), F.col("cities"))),
-        F.struct(*_kpi(5, F.lit("Most recent incident"),
-                       F.when(F.col("latest").isNotNull(), _latest_text(F.col("latest"))))),
-    )))
-    latest_year = counts.yearly_totals(enriched).agg(F.max(F.struct("year", "incidents")).alias("y"))
+    # All counts come from one small table; the latest report has a scan of its own, as a
+    # maximum over text beside grouping keys would sort the incidents.
+    groups = materialize(enriched.groupBy("city", "crime_type", "year").agg(F.count(F.lit(1)).alias("n")), "kpi-counts")
+    count_kpis = groups.agg(F.sum("n").alias("total"), F.count_distinct("city").alias("cities")).select(F.inline(F.array(
+        F.struct(*_kpi(1, F.lit("Total incidents (all years)"), F.coalesce("total", F.lit(0)))),
+        F.struct(*_kpi(4, F.lit("Cities covered"), F.col("cities"))))))
+    latest_kpi = enriched.agg(_latest_struct(enriched).alias("latest")).select(*_kpi(
+        5, F.lit("Most recent incident"), F.when(F.col("latest").isNotNull(), _latest_text(F.col("latest")))))
+    latest_year = (groups.where(F.col("year").isNotNull()).groupBy("year").agg(F.sum("n").alias("incidents"))
+                   .agg(F.max(F.struct("year", "incidents")).alias("y")))
     year_kpi = latest_year.where(F.col("y").isNotNull()).select(*_kpi(
         2, F.concat(F.lit("Incidents reported in "), F.col("y.year").cast("string")), F.col("y.incidents")))
-    top = (enriched.where(F.col("crime_type").isNotNull()).groupBy("crime_type")
-           .agg(F.count(F.lit(1)).alias("n"))
+    top = (groups.where(F.col("crime_type").isNotNull()).groupBy("crime_type").agg(F.sum("n").alias("n"))
            .agg(F.min(F.struct((-F.col("n")).alias("neg"), "crime_type")).alias("t")))
     top_kpi = top.select(*_kpi(3, F.lit("Most common crime type"), F.when(
         F.col("t").isNotNull(),
         F.concat(F.col("t.crime_type"), F.lit(" ("), (-F.col("t.neg")).cast("string"), F.lit(")")))))
-    return (row_kpis.unionByName(year_kpi).unionByName(top_kpi)
+    return (count_kpis.unionByName(latest_kpi).unionByName(year_kpi).unionByName(top_kpi)
             .orderBy("_ord").select("metric", "value"))
 
 

@@ -3,15 +3,14 @@
 Ward linkage is reducible, so merging every mutual-nearest-neighbour pair
 in a round yields the same tree as merging one closest pair at a time.
 Each round is a few small Spark steps over the current groups (one row per
-group): the groups are broadcast (groups x types numbers, a checked size),
-a ``mapInPandas`` pass finds every group's Ward-nearest other group, a
-self-join on (nearest, id) keeps the mutual pairs, and a grouped aggregate
-forms the merged groups.  No pair of groups is ever emitted as a row.  The
-group table is written to the checkpoint folder every round, which keeps
-each round's plan short; a round's merges (a few rows) stay cached on top
-of it until the merge list is written.  Merge
-heights of Ward never decrease, so the rounds' merges sorted by height give
-the sequential merge order.
+group): parts of the groups meet in pandas tasks that find every group's
+Ward-nearest other group, a self-join on (nearest, id) keeps the mutual
+pairs, and a grouped aggregate forms the merged groups.  No pair of groups
+is ever emitted as a row.  The group table is written to the checkpoint
+folder every round, which keeps each round's plan short; a round's merges
+(a few rows) stay cached on top of it until the merge list is written.
+Merge heights of Ward never decrease, so the rounds' merges sorted by height
+give the sequential merge order.
 """
 
 from __future__ import annotations
@@ -26,7 +25,8 @@ from pyspark.sql import functions as F
 from blotter.functions import kernels
 from blotter.session import checkpoint_dir, materialize, single_threaded_workers
 
-MAX_BROADCAST_CELLS = 50_000_000
+# Groups of one side of a nearest-neighbour task.
+PART_GROUPS = 2_000
 
 
 def entity_vectors(shares: DataFrame, entity: str, dim: str, value: str) -> DataFrame:
@@ -37,6 +37,34 @@ def entity_vectors(shares: DataFrame, entity: str, dim: str, value: str) -> Data
                           F.lit(1).alias("size"), F.transform("_cells", lambda c: c["v"]).alias("vector"))
 
 
+def nearest_groups(groups: DataFrame, parts: int) -> DataFrame:
+    """(id, nn, height): every group's Ward-nearest other group.
+
+    The groups are dealt into ``parts``; every two parts meet in a task of their
+    own, which keeps one candidate per group.
+    """
+    def nearest(pdf: pd.DataFrame) -> pd.DataFrame:
+        def columns(of: pd.DataFrame):
+            return of["id"].tolist(), of["size"].to_numpy(dtype=float), np.vstack(of["vector"].to_list()).astype(float)
+
+        sides = [columns(of) for _, of in pdf.groupby("part")]
+        if pdf["low"].iloc[0] == pdf["high"].iloc[0]:
+            rows = kernels.ward_nearest(*sides[0], *sides[0])
+        elif len(sides) == 2:
+            rows = kernels.ward_nearest(*sides[0], *sides[1]) + kernels.ward_nearest(*sides[1], *sides[0])
+        else:
+            rows = []
+        return pd.DataFrame(rows, columns=["id", "nn", "height"])
+
+    meetings = (groups.select("id", "size", "vector", F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"))
+                .withColumn("meets", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+                .withColumn("low", F.least("part", "meets")).withColumn("high", F.greatest("part", "meets"))
+                .drop("meets"))
+    found = meetings.groupBy("low", "high").applyInPandas(nearest, "id string, nn string, height double")
+    first = F.min(F.struct("height", F.least("id", "nn").alias("one"), F.greatest("id", "nn").alias("two"), "nn"))
+    return found.groupBy("id").agg(first.alias("best")).select("id", "best.nn", "best.height")
+
+
 def ward_linkage(vectors: DataFrame) -> DataFrame:
     """Merge sequence (step, left, right, height, size) of Ward linkage over ``vectors``.
 
@@ -50,28 +78,10 @@ def ward_linkage(vectors: DataFrame) -> DataFrame:
     cached = []
     round_no = 0
     while True:
-        current = groups.select("id", "size", "vector").toPandas()
-        n = len(current)
+        n = groups.count()
         if n <= 1:
             break
-        if n * max(len(current["vector"].iloc[0]), 1) > MAX_BROADCAST_CELLS:
-            raise ValueError("too many groups to broadcast for the nearest-neighbour search")
-        payload = spark.sparkContext.broadcast((
-            current["id"].tolist(), current["size"].to_numpy(dtype=float),
-            np.vstack(current["vector"].map(lambda v: np.asarray(v, dtype=float)).to_list())))
-
-        def nearest(batches, payload=payload):
-            all_ids, all_sizes, all_vectors = payload.value
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                rows = kernels.ward_nearest(
-                    pdf["id"].tolist(), pdf["size"].to_numpy(dtype=float),
-                    np.vstack(pdf["vector"].map(lambda v: np.asarray(v, dtype=float)).to_list()),
-                    all_ids, all_sizes, all_vectors)
-                yield pd.DataFrame(rows, columns=["id", "nn", "height"])
-
-        nn = groups.select("id", "size", "vector").mapInPandas(nearest, "id string, nn string, height double")
+        nn = nearest_groups(groups, -(-n // PART_GROUPS))
         a = nn.alias("a")
         b = nn.alias("b")
         pairs = (a.join(b, (F.col("a.nn") == F.col("b.id")) & (F.col("b.nn") == F.col("a.id")))
@@ -103,7 +113,6 @@ def ward_linkage(vectors: DataFrame) -> DataFrame:
         groups = materialize(kept.unionByName(new_groups), "ward-groups")
         step_rows = round_merges.select("round", "height", "left", "right", F.col("size").cast("int").alias("size"))
         merges = step_rows if merges is None else merges.unionByName(step_rows)
-        payload.unpersist()
         round_no += 1
     if merges is not None:
         merges = materialize(merges, "ward-linkage")
