@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators import (approx, counts, crosstab, features, kmeans, kpis, lookups, patterns, quality,
+from blotter.operators import (approx, conform, counts, crosstab, features, kmeans, kpis, lookups, patterns, quality,
                                segments, silhouette, sweep, upsert, ward)
 from blotter.operators.enrich import enrich
 from blotter.plans import ingest, report
@@ -190,6 +190,13 @@ def upsert_incident_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert.upsert_view(table.read())
 
 
+def conform_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes one clean row per report, and the values to review; returns the clean rows."""
+    return conform.conform_incidents(
+        read_incidents(spark, tables_dir), read_table(spark, tables_dir, "city_directory"),
+        read_table(spark, tables_dir, "offense_codes"), output_dir(spark, "conformed", feed.run_key(tables_dir)))
+
+
 def _feed_source(tables_dir: str) -> str:
     return table_path(tables_dir, "incident_feed")
 
@@ -206,6 +213,10 @@ def stream_daily_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.daily_type_counts_stream(spark, _feed_source(tables_dir))
 
 
+def stream_hourly_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.hourly_city_counts_stream(spark, _feed_source(tables_dir))
+
+
 def stream_latest_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.latest_by_city_stream(spark, _feed_source(tables_dir))
 
@@ -356,7 +367,13 @@ def segmentation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incident_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the whole report into a fresh run folder; returns its catalog."""
-    return report.incident_report(read_incidents(spark, tables_dir), enrich, _report_dir(spark, tables_dir))
+    return report.incident_report(read_incidents(spark, tables_dir), _report_dir(spark, tables_dir))
+
+
+def feed_refresh_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges the feed, writes the summary tables anew; returns the city-month figures that changed."""
+    return report.feed_refresh_report(enriched_incidents(spark, tables_dir), upsert_incident_feed(spark, tables_dir),
+                                      _report_dir(spark, tables_dir))
 
 
 def city_type_mix_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

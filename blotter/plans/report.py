@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators import counts, crosstab, features, kpis, segments, sweep, ward
-from blotter.operators.enrich import with_enriched
+from blotter.operators.enrich import enrich, with_enriched
 from blotter.operators.quality import quarantine_incidents
+from blotter.operators.upsert import UPSERT_INCIDENT_FEED_SQL
 from blotter.session import materialize
 from blotter.sources.sinks import write_summaries, write_table
 
@@ -199,6 +200,14 @@ def comparison_report(enriched: DataFrame, run_dir: str) -> DataFrame:
 FULL_SIZE_TABLES = frozenset({"incident_cluster_assignments"})
 
 
+def city_linkage(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cities' crime-type shares as vectors, and the Ward linkage of them."""
+    vectors = materialize(
+        ward.entity_vectors(crosstab.city_type_shares(enriched), "city", "crime_type", "share"),
+        "city-vectors")
+    return vectors, materialize(ward.ward_linkage(vectors), "city-linkage")
+
+
 def segmentation_tables(enriched: DataFrame) -> tuple[dict[str, DataFrame], int]:
     """Sweep, labels, profiles, fingerprints, PCA view and Ward grouping of cities, and the chosen k."""
     rows = materialize(features.feature_rows(enriched), "feature-rows")
@@ -207,10 +216,7 @@ def segmentation_tables(enriched: DataFrame) -> tuple[dict[str, DataFrame], int]
     centroids = sweep.canonical_centroids(result.best[result.chosen_k])
     labelled = segments.labelled_incidents(enriched, scale, centroids)
     model = features.pca(cov)
-    vectors = materialize(
-        ward.entity_vectors(crosstab.city_type_shares(enriched), "city", "crime_type", "share"),
-        "city-vectors")
-    linkage = materialize(ward.ward_linkage(vectors), "city-linkage")
+    vectors, linkage = city_linkage(enriched)
     return {
         "kmeans_sweep": sweep.sweep_table(result),
         "incident_cluster_assignments": segments.incident_cluster_assignments(labelled),
@@ -260,11 +266,10 @@ def segmentation_report(enriched: DataFrame, run_dir: str) -> DataFrame:
     return segmentation_summary(written)
 
 
-def incident_report(raw: DataFrame, enrich, run_dir: str) -> DataFrame:
+def incident_report(raw: DataFrame, run_dir: str) -> DataFrame:
     """The whole report into ``run_dir``; returns the catalog of summary tables written.
 
-    ``enrich`` turns raw rows into enriched rows; it runs once, and its
-    result is written partitioned by year (accepted rows as the incident
+    The raw rows are enriched once, and the result is written partitioned by year (accepted rows as the incident
     table, failing raw rows with their reasons as the quarantine) before any
     summary is computed from the written copy.
     """
@@ -287,6 +292,36 @@ def incident_report(raw: DataFrame, enrich, run_dir: str) -> DataFrame:
     return write_table(catalog.coalesce(1), posixpath.join(run_dir, "catalog"))
 
 
+def feed_refresh_report(before: DataFrame, merged: DataFrame, run_dir: str) -> DataFrame:
+    """City-month figures that a merge of the feed has changed, old beside new.
+
+    ``before`` holds the enriched incidents, ``merged`` the raw rows after the
+    merge.  Writes the merged incidents and every summary table over them into
+    ``run_dir``.  A month found on one side only counts 0 on the other.
+    """
+    stored = write_table(merged, posixpath.join(run_dir, "incidents"))
+    after = enrich(stored)
+    vectors, linkage = city_linkage(after)
+    summaries = {name: build(after) for name, build in BUILDERS.items()}
+    write_summaries(after.sparkSession, summaries | {"city_clusters": ward.cut_into(linkage, vectors, WARD_GROUPS)},
+                    run_dir, "tables")
+    keys = ["city", "year_month"]
+    old = counts.city_month_trend(before).toDF(*keys, "incidents_before", "arrests_before")
+    new = counts.city_month_trend(after).toDF(*keys, "incidents_after", "arrests_after")
+    figures = ["incidents_before", "incidents_after", "arrests_before", "arrests_after"]
+    return (old.join(new, keys, "full").fillna(0, figures).select(*keys, *figures)
+            .where("incidents_before != incidents_after OR arrests_before != arrests_after"))
+
+
+FEED_REFRESH_REPORT_SQL = f"""
+WITH b AS ({counts.CITY_MONTH_TREND_SQL}),
+m AS ({UPSERT_INCIDENT_FEED_SQL}),
+a AS ({counts.CITY_MONTH_TREND_SQL.replace("FROM incidents", "FROM m")})
+SELECT city, year_month, coalesce(b.incidents, 0) AS incidents_before, coalesce(a.incidents, 0) AS incidents_after,
+       coalesce(b.arrests, 0) AS arrests_before, coalesce(a.arrests, 0) AS arrests_after
+FROM b FULL JOIN a USING (city, year_month)
+WHERE coalesce(b.incidents, 0) <> coalesce(a.incidents, 0) OR coalesce(b.arrests, 0) <> coalesce(a.arrests, 0)"""
+
 # DuckDB statements of the section headlines over the raw ``incidents`` table.
 OVERVIEW_REPORT_SQL = with_enriched("""
 WITH t AS (SELECT crime_type, count(*) AS n, row_number() OVER (ORDER BY count(*) DESC, crime_type) AS r

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter import schema
-from blotter.functions.text import NULL_TOKENS
+from blotter.functions.text import null_token_to_null
+from blotter.operators.enrich import enrich
+from blotter.sources.sinks import CSV_OPTIONS, write_table
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -34,13 +37,20 @@ def read_incidents_csv(spark: SparkSession, path: str) -> DataFrame:
     Columns are found by their header, in any order.  Quoted fields may hold
     commas, line breaks and doubled quotes.  Text is kept as typed, so that the
     null tokens are resolved by the enrich step; a number that can't be read
-    becomes null.
+    becomes null, NaN included.  A missing column is an error.
     """
-    raw = (spark.read.option("header", True).option("multiLine", True)
-           .option("quote", '"').option("escape", '"').option("emptyValue", "").csv(path))
-    return raw.select([F.col(f"`{label}`").try_cast(schema.INCIDENTS[name].dataType).alias(name)
-                       for label, name in schema.CSV_HEADER_NAMES.items()])
+    raw = spark.read.options(**CSV_OPTIONS).csv(path)
+    missing = [label for label in schema.CSV_HEADER_NAMES if label not in raw.columns]
+    if missing:
+        raise ValueError(f"columns missing in {path}: {', '.join(missing)}")
 
+    def typed(label: str, name: str) -> Column:
+        text, kind = F.col(f"`{label}`"), schema.INCIDENTS[name].dataType
+        return text if kind == T.StringType() else null_token_to_null(text).try_cast(kind)
 
-__all__ = ["NULL_TOKENS", "read_table", "read_incidents", "read_feed", "read_incidents_csv",
-           "table_path"]
+    return raw.select([typed(label, name).alias(name) for label, name in schema.CSV_HEADER_NAMES.items()])
+
+
+def load_incident_csv(spark: SparkSession, path: str, out_path: str) -> DataFrame:
+    """Enrich the rows of a CSV export and write them to ``out_path`` as CSV; returns what was written."""
+    return write_table(enrich(read_incidents_csv(spark, path)), out_path, fmt="csv")

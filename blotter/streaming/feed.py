@@ -121,39 +121,38 @@ def _late(col_received: str = "received_at", col_event: str = "event_time"):
     return F.col(col_received) > F.col(col_event) + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
 
 
-def daily_type_counts(messages: DataFrame) -> DataFrame:
-    """Batch form: distinct crime_id per UTC day window and crime type, late messages excluded."""
-    on_time = messages.where(~_late())
-    return (on_time.groupBy(F.window("event_time", "1 day").alias("w"), "crime_type")
+def window_counts(messages: DataFrame, width: str, key: str) -> DataFrame:
+    """Batch form: distinct crime_id per event-time window and value of ``key``, late messages excluded."""
+    on_time = messages.where(~_late() & F.col(key).isNotNull())
+    return (on_time.groupBy(F.window("event_time", width).alias("w"), key)
             .agg(F.count_distinct("crime_id").alias("incidents"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "crime_type", "incidents"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key, "incidents"))
 
 
-def daily_type_counts_stream(spark: SparkSession, source: str,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct incidents per UTC day and crime type from the feed stream; late messages diverted.
+def window_counts_stream(spark: SparkSession, source: str, job: str, width: str, key: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Distinct incidents per UTC window and value of ``key`` from the feed stream; late messages diverted.
 
     A message is late when it arrives more than seven days after its event.
     On-time messages carry an event-time watermark of seven days plus an
-    allowance for arrival disorder, so a day is emitted (append mode) once no
+    allowance for arrival disorder, so a window is emitted (append mode) once no
     on-time message can still reach it.  Late messages are appended,
     deduplicated by feed_id, to their own table.  When the input ends, the
-    days still open, which are those after the last day written, are computed
-    from the tail of the feed and added to the result, so every day is covered
-    once however often the job runs.
+    windows still open, which are those after the last one written, are computed
+    from the tail of the feed and added to the result, so every window is covered
+    once however often the job runs.  ``job`` names the output and checkpoint.
     """
     _use_rocksdb(spark)
-    out, ck = _paths(spark, "daily_type_counts", source)
-    late_out, late_ck = _paths(spark, "late_messages", source)
+    out, ck = _paths(spark, f"{job}_counts", source)
+    late_out, late_ck = _paths(spark, f"{job}_late_messages", source)
     stream = feed_stream(spark, source, max_files_per_trigger)
-    on_time = stream.where(~_late()).withWatermark("event_time", f"{LATE_AFTER_DAYS + ARRIVAL_DISORDER_DAYS} days")
-    keyed = on_time.withColumn("day", F.to_date("event_time"))
-    counted = (keyed.dropDuplicatesWithinWatermark(["crime_id", "crime_type", "day"])
-               .groupBy(F.window("event_time", "1 day").alias("w"), "crime_type")
+    on_time = (stream.where(~_late() & F.col(key).isNotNull())
+               .withWatermark("event_time", f"{LATE_AFTER_DAYS + ARRIVAL_DISORDER_DAYS} days"))
+    keyed = on_time.withColumn("window_start", F.window("event_time", width)["start"])
+    counted = (keyed.dropDuplicatesWithinWatermark(["crime_id", key, "window_start"])
+               .groupBy(F.window("event_time", width).alias("w"), key)
                .agg(F.count(F.lit(1)).alias("incidents"))
-               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                       "crime_type", "incidents"))
+               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key, "incidents"))
     counts_q = (counted.writeStream.format("parquet").outputMode("append")
                 .option("path", out).option("checkpointLocation", ck)
                 .trigger(availableNow=True).start())
@@ -167,10 +166,20 @@ def daily_type_counts_stream(spark: SparkSession, source: str,
     tail = spark.read.schema(schema.INCIDENT_FEED).parquet(source)
     if counted_until is not None:
         tail = tail.where(F.col("event_time") >= F.lit(counted_until))
-    open_days = daily_type_counts(tail)
+    still_open = window_counts(tail, width, key)
     if closed is None:
-        return open_days
-    return closed.select(*open_days.columns).unionByName(open_days)
+        return still_open
+    return closed.select(*still_open.columns).unionByName(still_open)
+
+
+def daily_type_counts_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Distinct incidents per UTC day and crime type."""
+    return window_counts_stream(spark, source, "daily_type", "1 day", "crime_type", max_files_per_trigger)
+
+
+def hourly_city_counts_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Distinct incidents per UTC clock hour and city."""
+    return window_counts_stream(spark, source, "hourly_city", "1 hour", "city", max_files_per_trigger)
 
 
 def _has_rows_dir(spark: SparkSession, path: str) -> bool:
@@ -262,6 +271,14 @@ FROM incident_feed
 WHERE NOT (received_at > event_time + INTERVAL {LATE_AFTER_DAYS} DAY)
 GROUP BY ALL"""
 
+HOURLY_CITY_COUNTS_SQL = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, event_time AT TIME ZONE 'UTC') AS window_start,
+       time_bucket(INTERVAL 1 HOUR, event_time AT TIME ZONE 'UTC') + INTERVAL 1 HOUR AS window_end,
+       city, count(DISTINCT crime_id) AS incidents
+FROM incident_feed
+WHERE city IS NOT NULL AND NOT (received_at > event_time + INTERVAL {LATE_AFTER_DAYS} DAY)
+GROUP BY ALL"""
+
 _NEWEST_VERSIONS_SQL = """
 WITH v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY crime_id ORDER BY received_at DESC, feed_id DESC) rn
                           FROM incident_feed) WHERE rn = 1)

@@ -15,7 +15,7 @@ def test_incident_report_catalog(spark, data_root, tmp_path):
     tables_dir = os.path.join(data_root, "sf0.001")
     raw = read_incidents(spark, tables_dir)
     run_dir = str(tmp_path / "report")
-    catalog = report.incident_report(raw, enrich, run_dir).toPandas()
+    catalog = report.incident_report(raw, run_dir).toPandas()
     names = list(report.BUILDERS) + ["city_clusters"]
     assert len(catalog) == 19
     assert sorted(catalog["table_name"]) == sorted(names)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators.enrich import enrich
@@ -40,6 +41,12 @@ def test_csv_export_with_quotes_breaks_and_other_column_order(spark, tmp_path):
     assert (two.number_of_arrests, two.severity) == (2, "Medium")
 
 
+def test_csv_export_without_a_needed_column(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("Crime ID,Date\nCR-1,2025-01-02\n")
+    with pytest.raises(ValueError, match="Severity"):
+        read_incidents_csv(spark, str(tmp_path / "export.csv"))
+
+
 def test_full_size_tables_keep_their_partitions(spark, tmp_path):
     rows = spark.range(100, numPartitions=4)
     sinks.write_summaries(spark, {"summary": rows, "per_row": rows}, str(tmp_path), "run", frozenset({"per_row"}))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators import upsert
@@ -26,14 +27,16 @@ def test_dedupe_stream_across_restarts(spark, data_root, tmp_path):
     assert second.select("feed_id").distinct().count() == distinct_ids
 
 
-def test_daily_counts_are_the_same_on_every_run(spark, data_root, tmp_path):
+@pytest.mark.parametrize("width, key, job", [("1 day", "crime_type", feed.daily_type_counts_stream),
+                                             ("1 hour", "city", feed.hourly_city_counts_stream)])
+def test_window_counts_are_the_same_on_every_run(spark, data_root, tmp_path, width, key, job):
     messages = spark.read.schema(INCIDENT_FEED).parquet(os.path.join(data_root, "sf0.001", "incident_feed.parquet"))
     cut = messages.agg(F.percentile_approx("received_at", 0.5)).first()[0]
     landing = str(tmp_path / "landing")
 
     def check():
-        expected = feed.daily_type_counts(spark.read.schema(INCIDENT_FEED).parquet(landing))
-        counted = feed.daily_type_counts_stream(spark, landing)
+        expected = feed.window_counts(spark.read.schema(INCIDENT_FEED).parquet(landing), width, key)
+        counted = job(spark, landing)
         assert counted.count() == expected.count()
         assert counted.select(expected.columns).exceptAll(expected).count() == 0
 
