@@ -9,8 +9,9 @@ pairs, and a grouped aggregate forms the merged groups.  No pair of groups
 is ever emitted as a row.  The group table is written to the checkpoint
 folder every round, which keeps each round's plan short; a round's merges
 (a few rows) stay cached on top of it until the merge list is written.
-Merge heights of Ward never decrease, so the rounds' merges sorted by height
-give the sequential merge order.
+As soon as the groups left fit one task, it makes the remaining merges.
+Merge heights of Ward never decrease, so the merges sorted by height give the
+sequential merge order.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from blotter.functions import kernels
 from blotter.session import checkpoint_dir, materialize, single_threaded_workers
 
-# Groups of one side of a nearest-neighbour task.
+# Groups of one side of a nearest-neighbour task, and groups that one task merges to the end.
 PART_GROUPS = 2_000
 
 
@@ -65,6 +66,14 @@ def nearest_groups(groups: DataFrame, parts: int) -> DataFrame:
     return found.groupBy("id").agg(first.alias("best")).select("id", "best.nn", "best.height")
 
 
+def merge_rest(groups: pd.DataFrame) -> pd.DataFrame:
+    """The merges of the last groups, which fit one task."""
+    groups = groups.sort_values("id")
+    return pd.DataFrame(kernels.ward_merges(
+        [list(names) for names in groups["members"]], groups["size"].to_numpy(dtype=float),
+        np.vstack(groups["vector"].to_list()).astype(float)), columns=["left", "right", "height", "size"])
+
+
 def ward_linkage(vectors: DataFrame) -> DataFrame:
     """Merge sequence (step, left, right, height, size) of Ward linkage over ``vectors``.
 
@@ -76,10 +85,9 @@ def ward_linkage(vectors: DataFrame) -> DataFrame:
     groups = materialize(vectors, "ward-groups")
     merges = None
     cached = []
-    round_no = 0
     while True:
         n = groups.count()
-        if n <= 1:
+        if n <= PART_GROUPS:
             break
         nn = nearest_groups(groups, -(-n // PART_GROUPS))
         a = nn.alias("a")
@@ -96,7 +104,7 @@ def ward_linkage(vectors: DataFrame) -> DataFrame:
             "left_id", "right_id", "height", "lm", "ls", "lv", F.col("h.members").alias("rm"),
             F.col("h.size").alias("rs"), F.col("h.vector").alias("rv"))
         round_merges = both.select(
-            F.lit(round_no).alias("round"), "height",
+            "height",
             F.col("lm").alias("left"), F.col("rm").alias("right"),
             (F.col("ls") + F.col("rs")).alias("size"),
             F.col("left_id"), F.col("right_id"),
@@ -111,15 +119,12 @@ def ward_linkage(vectors: DataFrame) -> DataFrame:
         new_groups = round_merges.select(
             F.col("left_id").alias("id"), "members", F.col("size").cast("int").alias("size"), "vector")
         groups = materialize(kept.unionByName(new_groups), "ward-groups")
-        step_rows = round_merges.select("round", "height", "left", "right", F.col("size").cast("int").alias("size"))
+        step_rows = round_merges.select("left", "right", "height", F.col("size").cast("int").alias("size"))
         merges = step_rows if merges is None else merges.unionByName(step_rows)
-        round_no += 1
-    if merges is not None:
-        merges = materialize(merges, "ward-linkage")
+    rest = groups.groupBy().applyInPandas(merge_rest, "left array<string>, right array<string>, height double, size int")
+    merges = materialize(rest if merges is None else merges.unionByName(rest), "ward-linkage")
     for frame in cached:
         frame.unpersist()
-    if merges is None:
-        return spark.createDataFrame([], "step int, left array<string>, right array<string>, height double, size int")
     steps = [(i + 1, *merge) for i, merge in enumerate(
         in_merge_order([tuple(row) for row in merges.select("left", "right", "height", "size").collect()]))]
     return spark.createDataFrame(steps, "step int, left array<string>, right array<string>, height double, size int")
