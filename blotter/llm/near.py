@@ -8,7 +8,9 @@
 3. A candidate pair's MinHash values are compared a few at a time.  As soon as
    the posterior probability that the pair reaches the threshold is below a
    tolerance, it is dropped.  The surviving pairs gather texts into clusters.
-4. Inside the clusters every pair is decided by its exact similarity, which also
+4. Texts that share a band with a text of another cluster are compared with it in
+   the same way, which joins clusters whose texts were unlike the band's pick.
+5. Inside the clusters every pair is decided by its exact similarity, which also
    finds the links that no band had paired.
 """
 
@@ -108,6 +110,65 @@ def may_reach(one: np.ndarray, two: np.ndarray, limits: list[int]) -> np.ndarray
     return result
 
 
+def tie_clusters(group: pd.DataFrame, threshold: float, limits: list[int]) -> pd.DataFrame:
+    """Clusters that a pair of texts ties together, within one part of a band or between two.
+
+    Every pair from different clusters is compared, but for those whose sizes
+    alone rule the threshold out.  Returns each cluster that is tied to a smaller
+    root with the smallest one that it is tied to here.
+    """
+    sketches = np.frombuffer(b"".join(group["sketch"]), dtype=np.uint8).reshape(-1, HASHES)
+    sizes, part, roots = (group[name].to_numpy() for name in ("n_grams", "part", "root"))
+    two_parts = group["low"].iloc[0] != group["high"].iloc[0]
+    tied = roots.copy()
+    for i in range(len(group) - 1):
+        size, later = sizes[i], sizes[i + 1:]
+        open_pairs = (tied[i + 1:] != tied[i]) & (
+            np.minimum(later, size) >= threshold * np.maximum(later, size) - 1e-3)
+        if two_parts:
+            open_pairs &= part[i + 1:] != part[i]
+        others = np.flatnonzero(open_pairs) + i + 1
+        if len(others):
+            own = np.broadcast_to(sketches[i], (len(others), HASHES))
+            others = others[may_reach(own, sketches[others], limits)]
+        if len(others):
+            joined = np.isin(tied, np.append(tied[others], tied[i]))
+            tied[joined] = tied[joined].min()
+    return pd.DataFrame({"node": roots, "root": tied})[roots != tied].drop_duplicates()
+
+
+def cluster_ties(keys: DataFrame, classes: DataFrame, stars: DataFrame, threshold: float,
+                 limits: list[int]) -> DataFrame:
+    """(node, root): clusters to be joined, from all pairs of texts in the bands of ``keys``.
+
+    A band's texts are cut into parts that meet in tasks of their own.  A large
+    cluster has parts to itself, and these do not meet each other.
+    """
+    texts = materialize(
+        keys.join(stars.toDF("class_id", "root"), "class_id", "left")
+        .select("band", "class_id", F.coalesce("root", "class_id").alias("root")), "crowded-bands")
+    clusters = texts.groupBy("band", "root").agg(F.count(F.lit(1)).alias("texts"))
+    large = F.col("texts") > PART_TEXTS
+    mixed = (clusters.groupBy("band").agg(F.count(F.lit(1)).alias("clusters"),
+                                          F.sum(F.when(large, 0).otherwise(F.col("texts"))).alias("rest"))
+             .where("clusters > 1")
+             .select("band", F.greatest(F.ceil(F.col("rest") / PART_TEXTS), F.lit(1)).alias("parts")))
+    own_part = F.xxhash64("root", F.pmod(F.xxhash64("class_id"), F.ceil(F.col("texts") / PART_TEXTS)))
+    placed = materialize(
+        texts.join(clusters.join(mixed, "band"), ["band", "root"])
+        .select("band", "class_id", "root",
+                F.when(large, own_part).otherwise(F.pmod(F.xxhash64("root"), "parts")).alias("part")), "band-parts")
+    parts = placed.groupBy("band", "part").agg(F.min("root").alias("first"), F.max("root").alias("last"))
+    meetings = (parts.toDF("band", "low", "first", "last")
+                .join(parts.toDF("band", "high", "other_first", "other_last"), "band")
+                .where("low <= high AND least(first, other_first) != greatest(last, other_last)")
+                .select("band", "low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("part")))
+    return materialize(
+        placed.join(meetings, ["band", "part"]).join(classes.select("class_id", "n_grams", "sketch"), "class_id")
+        .groupBy("band", "low", "high")
+        .applyInPandas(lambda group: tie_clusters(group, threshold, limits), "node long, root long"), "cluster-ties")
+
+
 def compare_exactly(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links within one part of a cluster, or between two parts of it.
 
@@ -184,13 +245,16 @@ def similarity_join(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     centres = materialize(
         keys.groupBy("band").agg(F.min_by("class_id", F.xxhash64("class_id", "band")).alias("centre"),
                                  F.count(F.lit(1)).alias("texts"))
-        .where("texts > 1").select("band", "centre"), "band-centres")
+        .where("texts > 1"), "band-centres")
     pairs = keys.join(centres, "band").where("class_id != centre").select("class_id", "centre").distinct()
     sketches = classes.select("class_id", "sketch")
     survivors = (pairs.join(sketches, "class_id")
                  .join(sketches.toDF("centre", "centre_sketch"), "centre")
                  .where(similar("sketch", "centre_sketch")).select("class_id", "centre"))
     stars = connected_components(survivors)
+    # In a band of two texts, the one pair has been compared already.
+    crowded = keys.join(centres.where("texts > 2").select("band"), "band")
+    stars = connected_components(stars.unionByName(cluster_ties(crowded, classes, stars, threshold, limits)))
     members = materialize(
         stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
         .join(classes.select(F.col("class_id").alias("node"), "copies", "n_grams"), "node"), "cluster-members")

@@ -286,6 +286,18 @@ def test_similarity_join_finds_every_link(spark, odd_texts, monkeypatch, part_te
     assert {i: row.group_id for i, row in result.items()} == dict(enumerate(group))
 
 
+@pytest.mark.parametrize("part_texts", [1_000, 40])
+def test_similarity_join_links_short_texts_among_longer_ones_with_their_passage(spark, monkeypatch, part_texts):
+    monkeypatch.setattr(near, "PART_TEXTS", part_texts)
+    texts = []
+    for k, passage in enumerate(sentences(20, 5, 204)):
+        texts += [f"{passage} {own}" for own in sentences(30 + k, 2, 20)]
+        texts += [f"{passage} {own}" for own in sentences(40 + k, 600, 110)]
+    result = {row.doc_id: (row.group_id, row.n_links) for row in near.similarity_join(table(spark, texts)).collect()}
+    short = {i + j: (i, 1) for i in range(0, len(texts), 602) for j in (0, 1)}
+    assert result == {i: short.get(i, (i, 0)) for i in range(len(texts))}
+
+
 def test_similarity_join_of_nothing(spark):
     assert near.similarity_join(table(spark, [])).count() == 0
     (row,) = near.similarity_join(table(spark, ["some text"], ids=[None])).collect()
