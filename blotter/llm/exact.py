@@ -42,9 +42,10 @@ class DigestIndex:
         self.path = path
         self.buckets = buckets
         self.table = f"digest_index_{uuid.uuid4().hex}"
+        escaped = path.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE {self.table} (digest BINARY, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'")
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{escaped}'")
 
     def entries(self) -> DataFrame:
         return self.spark.table(self.table)
@@ -55,8 +56,9 @@ class DigestIndex:
         Returns one row per input row: ``doc_id``, ``keep_id`` (the row that
         stays for this text), ``group_size`` (rows of this batch with the text),
         ``kept`` and ``text_sha256``.  Within a batch the smallest id stays; a
-        text already in the index keeps its earlier id, so the whole group is
-        dropped.  Null and empty texts are equal.  Repeated rows of one id are
+        text already in the index keeps its earlier id, so its group is dropped
+        but for that very id: a batch that is added again, because its result was
+        lost, gets the same answer.  Null and empty texts are equal.  Repeated rows of one id are
         all marked kept if that id stays; rows without an id take part in their
         group but are kept only if no row of the group has an id.
         """
@@ -79,7 +81,7 @@ class DigestIndex:
         self.spark.catalog.refreshTable(self.table)
         return batch.join(decisions, "digest").select(
             "doc_id", "keep_id", "group_size",
-            (F.col("new") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
+            F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"))
 
 

@@ -12,10 +12,9 @@ table of seen triples and the cost of a whole text is a few array look-ups.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +26,7 @@ UNDETERMINED = "und"
 #: Every text is coded as if two line ends stood before it.
 START = b"\n\n"
 
-HAS_LETTER = re.compile(r"[^\W\d_]").search
+HAS_LETTER = regex.compile(r"\p{L}").search
 
 
 def triples(run: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -213,7 +213,7 @@ def similarity_join(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
 
     A text of fewer than five words is one n-gram of all its words.  Texts
     without words and rows without an id have no links and are their own group.
-    Rows of one id and text count as copies of each other.
+    Rows of one id and text count as copies of each other; an id must not have several texts.
     """
     limits = least_matches(threshold)
 
@@ -266,8 +266,11 @@ def similarity_join(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
               .withColumn("meets", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
               .select(F.col("node").alias("id"), "copies", F.col("root").alias("cluster"), "part",
                       F.least("part", "meets").alias("low"), F.greatest("part", "meets").alias("high")))
+    # A repeated row would bring its text back several times.
+    member_texts = (texts.join(members.select(F.col("node").alias("id")), "id")
+                    .groupBy("id").agg(F.min("text").alias("text")))
     compared = materialize(
-        placed.join(texts, "id").groupBy("cluster", "low", "high")
+        placed.join(member_texts, "id").groupBy("cluster", "low", "high")
         .applyInPandas(lambda group: compare_exactly(group, threshold), "id long, links long, root long"),
         "exact-links")
     links = compared.groupBy(F.col("id").alias("class_id")).agg(F.sum("links").alias("links"))

@@ -60,6 +60,13 @@ def test_exact_duplicates_over_two_batches(spark, odd_texts, tmp_path):
     assert reopened.add(table(spark, [])).count() == 0
 
 
+def test_a_batch_added_again_gets_the_same_answer(spark, tmp_path):
+    index = exact.DigestIndex(spark, str(tmp_path / "someone's index"), buckets=4)
+    batch = table(spark, ["one", "two", "one", None], ids=[4, 5, 6, 7])
+    first, second = (sorted(map(tuple, index.add(batch).collect())) for _ in range(2))
+    assert first == second and [row[3] for row in first] == [True, True, False, True]
+
+
 def test_mixing_reaches_target_shares(spark):
     texts = ["x" * 99] * 3000
     sources = ["big"] * 2500 + [None] * 300 + ["small"] * 200
@@ -217,11 +224,11 @@ def test_language_on_held_out_texts(spark):
 
     known = [(text, "one") for text in texts("aeiounrs", 6, 60)] + [(text, "two") for text in texts("aeioukmt", 7, 60)]
     trees = language.learn_languages(spark.createDataFrame([*known, (None, "one"), ("x", None)], "text string, lang string"))
-    new = texts("aeiounrs", 8, 40) + texts("aeioukmt", 9, 40) + [None, "", "12 + 3"]
+    new = texts("aeiounrs", 8, 40) + texts("aeioukmt", 9, 40) + [None, "", "12 + 3", "½ ² ①"]
     result = sorted(language.predict_language(table(spark, new), trees).collect(), key=lambda row: row.doc_id)
     right = [row.lang_pred == ("one" if row.doc_id < 40 else "two") for row in result[:80]]
     assert np.mean(right) >= 0.95
-    assert [row.lang_pred for row in result[80:]] == ["und"] * 3
+    assert [row.lang_pred for row in result[80:]] == ["und"] * 4
     assert all(0 <= row.score <= 1 for row in result)
     nothing = language.learn_languages(spark.createDataFrame([], "text string, lang string"))
     assert language.predict_language(table(spark, ["abc"]), nothing).first().lang_pred == "und"
@@ -298,6 +305,13 @@ def test_similarity_join_links_short_texts_among_longer_ones_with_their_passage(
     assert result == {i: short.get(i, (i, 0)) for i in range(len(texts))}
 
 
+def test_similarity_join_counts_repeated_rows_as_copies(spark):
+    text = sentences(50, 1)[0]
+    docs = table(spark, [text, text, text + " more", "else"], ids=[1, 1, 2, 3])
+    assert sorted((row.doc_id, row.n_links) for row in near.similarity_join(docs).collect()) == [
+        (1, 2), (1, 2), (2, 2), (3, 0)]
+
+
 def test_similarity_join_of_nothing(spark):
     assert near.similarity_join(table(spark, [])).count() == 0
     (row,) = near.similarity_join(table(spark, ["some text"], ids=[None])).collect()
