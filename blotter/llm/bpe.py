@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -23,6 +24,7 @@ from operator import getitem
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,14 +56,16 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
-def hypothesis(before: int | None, node: int) -> int:
-    """One number for the token that ended last, if any, and the node of the vocabulary's trie reached since."""
-    return node << 32 | (0 if before is None else before + 1)
+def packed(*hypotheses: tuple[int | None, int]) -> bytes:
+    """A state's hypotheses in few bytes.
+
+    Each is the token that ended last, if any, and the node of the vocabulary's trie reached since.
+    """
+    return b"".join([struct.pack("<II", 0 if before is None else before + 1, node) for before, node in hypotheses])
 
 
-def parted(number: int) -> tuple[int | None, int]:
-    before = number & 0xFFFFFFFF
-    return before - 1 if before else None, number >> 32
+def unpacked(hypotheses: bytes) -> list[tuple[int | None, int]]:
+    return [(before - 1 if before else None, node) for before, node in struct.iter_unpack("<II", hypotheses)]
 
 
 class State(dict):
@@ -80,6 +84,7 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.written = {rank: rank.to_bytes(4, "little") for rank in self.tokens}
         self.children: dict[int, int] = {}
         self.depths = [0]
         self.inner: set[int] = set()
@@ -98,19 +103,23 @@ class Transducer:
             self.token_at[node] = rank
         self.halves: dict[int, tuple[int, int] | None] = {}
         self.unreachable: set[int] = set()
-        self._forget()
+        self.states: dict[bytes, State] = {}
+        self.forget()
 
-    def _forget(self) -> None:
-        self.states: dict[tuple, State] = {}
-        self.start = self._state((hypothesis(None, ROOT),))
+    def forget(self) -> None:
+        """Drop all states made so far; their links are cut, so the memory is free at once."""
+        for state in self.states.values():
+            state.clear()
+        self.states = {}
+        self.start = self._state(packed((None, ROOT)))
 
-    def _state(self, hypotheses: tuple) -> State:
+    def _state(self, hypotheses: bytes) -> State:
         state = self.states.get(hypotheses)
         if state is None:
             state = self.states[hypotheses] = State()
             state.machine, state.hypotheses = self, hypotheses
-            token, _ = parted(hypotheses[-1])
-            state.ids = b"" if token is None else token.to_bytes(4, "little")
+            token, _ = unpacked(hypotheses[-8:])[0]
+            state.ids = b"" if token is None else self.written[token]
             state.length = 0 if token is None else len(self.tokens[token])
         return state
 
@@ -158,19 +167,19 @@ class Transducer:
             else:
                 return True
 
-    def after(self, hypotheses: tuple, byte: int) -> State:
+    def after(self, hypotheses: bytes, byte: int) -> State:
         """The state that follows; its last hypothesis has the token that ends at the byte."""
         going, ended = [], None
-        for before, node in map(parted, hypotheses):
+        for before, node in unpacked(hypotheses):
             child = self.children.get(node << 8 | byte)
             if child is None:
                 continue
             if child in self.inner:
-                going.append(hypothesis(before, child))
+                going.append((before, child))
             token = self.token_at.get(child)
             if token is not None and ended is None and self._may_follow(token, before):
                 ended = token
-        return self._state((*going, hypothesis(ended, ROOT)))
+        return self._state(packed(*going, (ended, ROOT)))
 
     @staticmethod
     def _ends(trail: list[State], end: int) -> list[int]:
@@ -185,9 +194,9 @@ class Transducer:
         """Ids as little-endian unsigned 32-bit integers."""
         whole = self.ranks.get(piece)
         if whole is not None:
-            return whole.to_bytes(4, "little")
+            return self.written[whole]
         if len(self.states) >= MAX_STATES:
-            self._forget()
+            self.forget()
         if len(piece) <= MAX_RUN:
             trail = list(accumulate(piece, getitem, initial=self.start))
             return b"".join([trail[end].ids for end in reversed(self._ends(trail, len(piece)))])
@@ -195,12 +204,12 @@ class Transducer:
         for first in range(0, len(piece), MAX_RUN):
             if len(self.states) >= 2 * MAX_STATES:
                 reached = trail[-1].hypotheses
-                self._forget()
+                self.forget()
                 trail[-1] = self._state(reached)
             trail += accumulate(piece[first + 1:first + MAX_RUN], getitem, initial=trail[-1][piece[first]])
             # Every way on passes a place where a living hypothesis began.  Tokens up to
             # the last end that all ways to these places share are certain.
-            begun = [len(trail) - 1 - self.depths[node] for _, node in map(parted, trail[-1].hypotheses)]
+            begun = [len(trail) - 1 - self.depths[node] for _, node in unpacked(trail[-1].hypotheses)]
             shared = set.intersection(*(set(self._ends(trail, place)) for place in begun))
             certain = max(shared, default=0)
             out += [trail[end].ids for end in reversed(self._ends(trail, certain))]
@@ -218,6 +227,11 @@ class Codec:
         self.words: dict[str, bytes] = {}
         self.split = regex.compile(SPLIT_PATTERN).findall
 
+    def forget(self) -> None:
+        """Give back the memory of words and states; later texts make them anew."""
+        self.words.clear()
+        self.transducer.forget()
+
     def _pieces(self, text: str) -> bytes:
         return b"".join([self.transducer.encode(piece.encode()) for piece in self.split(text)])
 
@@ -270,10 +284,14 @@ class BytePairs:
     def __init__(self, spark: SparkSession, ranks_file: bytes):
         shared = spark.sparkContext.broadcast(ranks_file)
 
-        @F.pandas_udf("binary")
-        def encode(texts: pd.Series) -> pd.Series:
+        # Texts are taken out of the Arrow batch one by one, so that no worker holds a batch
+        # twice, and workers that wait for other tasks hold no tables.
+        @F.arrow_udf("binary")
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             own = codec(shared.value)
-            return texts.map(lambda text: own.encode(text or ""))
+            for texts in batches:
+                yield pa.array((own.encode(text.as_py() or "") for text in texts), pa.binary(), size=len(texts))
+            own.forget()
 
         @F.pandas_udf("string")
         def decode(ids: pd.Series) -> pd.Series:
