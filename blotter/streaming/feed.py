@@ -14,10 +14,14 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+from collections.abc import Iterator
+from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from blotter import schema
 from blotter.functions.text import text_or_empty
@@ -27,8 +31,10 @@ from blotter.session import output_dir, stream_checkpoint
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # A message arriving more than this many days after its event is late.
 LATE_AFTER_DAYS = 7
-# Allowance for messages arriving out of order and event clocks running ahead.
+# A message may arrive this many days after one that was received later.
 ARRIVAL_DISORDER_DAYS = 2
+# Parts in which a day's reports are held until the day closes; more make each part's state smaller.
+STATE_BUCKETS = 16
 
 
 def run_key(source: str) -> str:
@@ -129,30 +135,55 @@ def window_counts(messages: DataFrame, width: str, key: str) -> DataFrame:
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key, "incidents"))
 
 
+def count_until_closed(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Distinct reports of one day and bucket, counted per window once the day's windows have closed.
+
+    ``key`` is the time in milliseconds at which they close, and the bucket.
+    """
+    columns = ["window_start", "value", "crime_id"]
+    held = pd.DataFrame(dict(zip(columns, state.get if state.exists else ([], [], []))), dtype=object)
+    arrived = [batch for batch in batches if len(batch)]
+    if state.hasTimedOut:
+        state.remove()
+        counts = held.groupby(["window_start", "value"], as_index=False).agg(incidents=("crime_id", "size"))
+        yield counts.assign(window_start=pd.to_datetime(counts["window_start"].astype("int64"), unit="us"))
+        return
+    rows = pd.concat([held, *[batch[columns].astype(object) for batch in arrived]]).drop_duplicates()
+    state.update(tuple(rows[name].tolist() for name in columns))
+    state.setTimeoutTimestamp(int(key[0]))
+
+
 def window_counts_stream(spark: SparkSession, source: str, job: str, width: str, key: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct incidents per UTC window and value of ``key`` from the feed stream; late messages diverted.
 
-    A message is late when it arrives more than seven days after its event.
-    On-time messages carry an event-time watermark of seven days plus an
-    allowance for arrival disorder, so a window is emitted (append mode) once no
-    on-time message can still reach it.  Late messages are appended,
-    deduplicated by feed_id, to their own table.  When the input ends, the
-    windows still open, which are those after the last one written, are computed
-    from the tail of the feed and added to the result, so every window is covered
-    once however often the job runs.  ``job`` names the output and checkpoint.
+    A message is late when it arrives more than seven days after its event, so the
+    windows of a day are final once arrivals have passed its end by seven days.  The stream's
+    watermark follows the time of arrival, not that of the event: a message whose
+    event lies ahead of its arrival, however far, closes nothing.  Messages may arrive
+    out of order by ``ARRIVAL_DISORDER_DAYS``, for which windows stay open longer.
+
+    A day's reports are held in ``STATE_BUCKETS`` parts by report, each of which adds its counts to
+    the result when the day closes.  Late messages are appended, deduplicated by feed_id, to
+    their own table.  When the input ends, the windows still open, which are those
+    after the last day written, are computed from the tail of the feed and added to the
+    result, so every window is covered once however often the job runs.  ``job`` names
+    the output and checkpoint.
     """
     _use_rocksdb(spark)
     out, ck = _paths(spark, f"{job}_counts", source)
     late_out, late_ck = _paths(spark, f"{job}_late_messages", source)
     stream = feed_stream(spark, source, max_files_per_trigger)
-    on_time = (stream.where(~_late() & F.col(key).isNotNull())
-               .withWatermark("event_time", f"{LATE_AFTER_DAYS + ARRIVAL_DISORDER_DAYS} days"))
-    keyed = on_time.withColumn("window_start", F.window("event_time", width)["start"])
-    counted = (keyed.dropDuplicatesWithinWatermark(["crime_id", key, "window_start"])
-               .groupBy(F.window("event_time", width).alias("w"), key)
-               .agg(F.count(F.lit(1)).alias("incidents"))
-               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key, "incidents"))
+    closes = F.date_trunc("day", "event_time") + F.expr(f"INTERVAL {1 + LATE_AFTER_DAYS} DAYS")
+    on_time = (stream.where(~_late() & F.col(key).isNotNull() & F.col("crime_id").isNotNull())
+               .withWatermark("received_at", f"{ARRIVAL_DISORDER_DAYS} days")
+               .select("received_at", F.unix_millis(closes).alias("closes"),
+                       F.pmod(F.xxhash64("crime_id"), F.lit(STATE_BUCKETS)).alias("bucket"),
+                       F.unix_micros(F.window("event_time", width)["start"]).alias("window_start"),
+                       F.col(key).alias("value"), "crime_id"))
+    counted = on_time.groupBy("closes", "bucket").applyInPandasWithState(
+        count_until_closed, "window_start timestamp, value string, incidents long",
+        "window_start array<long>, value array<string>, crime_id array<string>", "append", "EventTimeTimeout")
     counts_q = (counted.writeStream.format("parquet").outputMode("append")
                 .option("path", out).option("checkpointLocation", ck)
                 .trigger(availableNow=True).start())
@@ -161,15 +192,15 @@ def window_counts_stream(spark: SparkSession, source: str, job: str, width: str,
               .trigger(availableNow=True).start())
     _finish(counts_q)
     _finish(late_q)
-    closed = spark.read.parquet(out) if _has_rows_dir(spark, out) else None
-    counted_until = closed.agg(F.max("window_end")).first()[0] if closed is not None else None
+    closed = spark.read.schema(counted.schema).parquet(out)
+    last_day = closed.agg(F.date_trunc("day", F.max("window_start"))).first()[0]
     tail = spark.read.schema(schema.INCIDENT_FEED).parquet(source)
-    if counted_until is not None:
-        tail = tail.where(F.col("event_time") >= F.lit(counted_until))
+    if last_day is not None:
+        tail = tail.where(F.col("event_time") >= F.lit(last_day + timedelta(days=1)))
     still_open = window_counts(tail, width, key)
-    if closed is None:
-        return still_open
-    return closed.select(*still_open.columns).unionByName(still_open)
+    return (closed.groupBy("window_start", F.col("value").alias(key)).agg(F.sum("incidents").alias("incidents"))
+            .withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {width}"))
+            .select(*still_open.columns).unionByName(still_open))
 
 
 def daily_type_counts_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:

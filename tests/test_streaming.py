@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +48,30 @@ def test_window_counts_are_the_same_on_every_run(spark, data_root, tmp_path, wid
         check()
 
 
+def message(feed_id, crime_id, event, received, crime_type="Theft", city="A"):
+    """A feed message made up for the test."""
+    return (feed_id, crime_id, event, received, city, "x", 1.0, 2.0, crime_type, "Low", "No Arrest", 0)
+
+
+@pytest.mark.parametrize("job", [feed.daily_type_counts_stream, feed.hourly_city_counts_stream])
+def test_event_clocks_ahead_close_no_window(spark, tmp_path, job):
+    start = datetime(2025, 3, 1, 12)
+    files = [[(0, 40), (0, 0)], [(1, 1), (1, 20)], [(2, 2)], [(30, 24), (5, 1)], [(60, 60)], [(61, 61)]]
+    landing, sent = str(tmp_path / "landing"), []
+    for number, file in enumerate(files):
+        own = [message(10 * number + i, f"CR-{number}{i}", start + timedelta(days=event), start + timedelta(days=received))
+               for i, (received, event) in enumerate(file)]
+        own.append(own[0])
+        sent += own
+        spark.createDataFrame(own, INCIDENT_FEED).coalesce(1).write.mode("append").parquet(landing)
+        found = job(spark, landing, max_files_per_trigger=1)
+        assert found.agg(F.sum("incidents")).first()[0] == len({row[1] for row in sent})
+    # Days 60 and 61 are still open; the others closed once arrivals had passed them by 7 days.
+    name = "daily_type_counts" if job is feed.daily_type_counts_stream else "hourly_city_counts"
+    written = spark.read.parquet(feed._paths(spark, name, landing)[0])
+    assert written.agg(F.sum("incidents")).first()[0] == 7
+
+
 def version(crime_id, feed_id, city):
     """A store row made up for the test; without a feed_id it is a base row."""
     received = None if feed_id is None else datetime(2025, 1, feed_id)
