@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Strings that records systems export for "no value"; they read as null.
@@ -21,6 +22,19 @@ def is_missing(col: Column | str) -> Column:
     return c.isNull() | c.isin(NULL_TOKENS)
 
 
+def with_folded(values: DataFrame, column: str, name: str) -> DataFrame:
+    """``values`` with ``column`` freed of outer white space and case as ``name``, for comparisons.
+
+    Folds fully, so "Straße" meets "STRASSE", which Spark's own functions don't.  Meant for
+    distinct values, of which there are few.
+    """
+    @F.pandas_udf("string")
+    def folded(texts: pd.Series) -> pd.Series:
+        return texts.str.strip().str.casefold()
+
+    return values.withColumn(name, folded(F.col(column)))
+
+
 def text_or_empty(col: Column | str) -> Column:
     """Value as text, empty text when null (for labels built from parts)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -291,7 +291,7 @@ def _segmented(spark: SparkSession, tables_dir: str):
     rows = features.feature_rows(enriched)
     scale = features.scaling(rows)
     result = sweep.run_sweep(rows, scale)
-    centroids = sweep.canonical_centroids(result.best[result.chosen_k])
+    centroids = sweep.chosen_centroids(result)
     return segments.labelled_incidents(enriched, scale, centroids), scale, rows, result
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import calendar
 from blotter.functions.domains import SEVERITY_LEVELS
-from blotter.functions.text import NULL_TOKENS, is_missing, null_token_to_null
+from blotter.functions.text import NULL_TOKENS, is_missing, null_token_to_null, with_folded
 from blotter.operators.enrich import TEXT_COLUMNS, clean_tokens, enrich
 from blotter.operators.lookups import sized_broadcast
 from blotter.schema import INCIDENT_COLUMNS
@@ -101,20 +101,14 @@ INCIDENT_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     for c in INCIDENT_COLUMNS)
 
 
-def _fold(col):
-    """Trim surrounding white space and fold case (upper then lower, so 'ß' meets 'SS')."""
-    trimmed = F.regexp_replace(col, r"^(?U)\s+|(?U)\s+$", "")
-    return F.lower(F.upper(trimmed))
-
-
 def unknown_city_check(raw: DataFrame, directory: DataFrame) -> DataFrame:
     """City values that match no directory city exactly, with rows and a near match."""
     cities = (raw.select(null_token_to_null("city").alias("city")).where(F.col("city").isNotNull())
               .groupBy("city").agg(F.count(F.lit(1)).alias("incidents")))
     names = sized_broadcast(directory.select("city"))
     unknown = cities.join(names, "city", "left_anti")
-    folded = directory.select(F.col("city").alias("near_match"), _fold(F.col("city")).alias("_key"))
-    near = (unknown.withColumn("_key", _fold(F.col("city")))
+    folded = with_folded(directory.select(F.col("city").alias("near_match")), "near_match", "_key")
+    near = (with_folded(unknown, "city", "_key")
             .join(sized_broadcast(folded), "_key", "left")
             .groupBy("city", "incidents").agg(F.min("near_match").alias("near_match")))
     return near

@@ -27,7 +27,7 @@ def labelled_incidents(enriched: DataFrame, scale: Scaling, centroids: list[tupl
     z = [((F.col(f"_f_{f}") - F.lit(scale.mean[i])) / F.lit(scale.std_pop[i])
           if scale.std_pop[i] else F.lit(0.0)).alias(Z_COLUMNS[i]) for i, f in enumerate(FEATURES)]
     with_z = feats.select("*", *z)
-    return with_z.withColumn("cluster", nearest(centroids).cast("int"))
+    return with_z.withColumn("cluster", (nearest(centroids) if centroids else F.lit(None)).cast("int"))
 
 
 def incident_cluster_assignments(labelled: DataFrame) -> DataFrame:

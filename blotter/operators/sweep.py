@@ -118,13 +118,12 @@ def _lloyd(spark, points: DataFrame, runs: list[Run], max_iterations: int,
            tolerance: float = 0.0, strict: bool = True) -> None:
     """Lloyd passes for all unfinished runs.
 
-    Each task returns its partial sums per (run, cluster): at most
-    runs x k rows per task whatever the data size, reduced in one stage
-    (the same shape as Spark ML's tree aggregation of k-means sums).
+    Each task makes partial sums per (run, cluster), and a grouped aggregate adds
+    them up, so the driver gets runs x k rows however many tasks there are.
     A run finishes when a pass leaves every center where it was (the
-    labels repeat: partial sums are reduced in a fixed order, so equal
-    label sets give bit-equal means) or, unless ``strict``, when its
-    centers move by at most ``tolerance`` (squared).
+    labels repeat: partial sums are rounded to ten decimals and add up exactly in
+    any order, so equal label sets give equal means) or, unless ``strict``,
+    when its centers move by at most ``tolerance`` (squared).
     """
     single_threaded_workers(spark)
     while True:
@@ -143,9 +142,10 @@ def _lloyd(spark, points: DataFrame, runs: list[Run], max_iterations: int,
 
         schema = ("run int, cluster int, w double, " + ", ".join(f"{z} double" for z in Z_COLUMNS)
                   + ", sse double")
-        task_sums = points.mapInPandas(partials, schema).toPandas()
+        exact = [F.sum(F.col(name).cast("decimal(28,10)")).cast("double").alias(name) for name in ("w", *Z_COLUMNS, "sse")]
+        sums = (points.mapInPandas(partials, schema).groupBy("run", "cluster").agg(*exact).toPandas()
+                .set_index(["run", "cluster"]).sort_index())
         payload.unpersist()
-        sums = task_sums.groupby(["run", "cluster"], sort=True).sum()
         runs_present = set(sums.index.get_level_values(0).tolist())
         for run in active:
             k = run.k
@@ -180,10 +180,13 @@ def run_sweep(rows: DataFrame, scale: Scaling, k_values=K_VALUES, restarts: int
     Runs stop on a relative center shift of ``tolerance`` (as common k-means
     implementations do).  The best run of every k is then iterated until its
     labels no longer change, so that every point is nearest its own cluster's
-    mean, and inertia and silhouette describe the same labels.
+    mean, and inertia and silhouette describe the same labels.  Without points there
+    are no runs.
     """
     spark = rows.sparkSession
     points = prepared_points(rows, scale)
+    if points.isEmpty():
+        return SweepResult(runs=[], best={}, silhouette={}, chosen_k=None, points=points)
     runs = [Run(run=i, k=k, restart=r) for i, (k, r) in
             enumerate((k, r) for k in k_values for r in range(restarts))]
     _seed_centers(spark, points, runs, seed)
@@ -231,3 +234,10 @@ def canonical_centroids(run: Run) -> list[tuple[float, ...]]:
     order = sorted(range(run.k), key=lambda c: (-(run.sizes[c] if run.sizes is not None else 0),
                                                  tuple(run.centers[c])))
     return [tuple(float(v) for v in run.centers[c]) for c in order if run.sizes is None or run.sizes[c] > 0]
+
+
+def chosen_centroids(result: SweepResult) -> list[tuple[float, ...]]:
+    """Centroids at the chosen k; of the smallest k if no silhouette exists, none without points."""
+    if not result.best:
+        return []
+    return canonical_centroids(result.best[result.chosen_k or min(result.best)])

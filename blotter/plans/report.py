@@ -213,7 +213,7 @@ def segmentation_tables(enriched: DataFrame) -> tuple[dict[str, DataFrame], int]
     rows = materialize(features.feature_rows(enriched), "feature-rows")
     scale, cov = features.fit_scaling_and_covariance(rows)
     result = sweep.run_sweep(rows, scale)
-    centroids = sweep.canonical_centroids(result.best[result.chosen_k])
+    centroids = sweep.chosen_centroids(result)
     labelled = segments.labelled_incidents(enriched, scale, centroids)
     model = features.pca(cov)
     vectors, linkage = city_linkage(enriched)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
+from operator import and_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,18 +34,39 @@ def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "incident_feed")
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files of a folder in groups of equal header lines.
+
+    Spark takes the columns of all files that it reads together from one of them.
+    """
+    file = F.col("_metadata.file_path").alias("file")
+    files = {row["file"] for row in spark.read.format("binaryFile").load(path).select(file).collect()}
+    if len(files) < 2:
+        return [[path]]
+    is_header = reduce(and_, [F.col("value").contains(label) for label in schema.CSV_HEADER_NAMES])
+    first = (spark.read.text(path).select("value", file, F.monotonically_increasing_id().alias("place"))
+             .where(is_header).groupBy("file").agg(F.min_by("value", "place").alias("header")))
+    groups = [row["files"] for row in first.groupBy("header").agg(F.collect_set("file").alias("files")).collect()]
+    groups += [[name] for name in sorted(files.difference(*groups))]
+    return [[unquote(name) for name in group] for group in groups]
+
+
 def read_incidents_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw CSV export with report headers ("Crime ID", "Date", ...), canonical names out.
 
-    Columns are found by their header, in any order.  Quoted fields may hold
-    commas, line breaks and doubled quotes.  Text is kept as typed, so that the
-    null tokens are resolved by the enrich step; a number that can't be read
-    becomes null, NaN included.  A missing column is an error.
+    ``path`` is a file or a folder.  Columns are found by each file's own header, in any
+    order.  Quoted fields may hold commas, line breaks and doubled quotes.  Text is kept
+    as typed, so that the null tokens are resolved by the enrich step; a number that
+    can't be read becomes null, NaN included.  A missing column is an error.
     """
-    raw = spark.read.options(**CSV_OPTIONS).csv(path)
+    return reduce(DataFrame.unionByName, [_read_equal_files(spark, files) for files in files_by_header(spark, path)])
+
+
+def _read_equal_files(spark: SparkSession, files: list[str]) -> DataFrame:
+    raw = spark.read.options(**CSV_OPTIONS).csv(files)
     missing = [label for label in schema.CSV_HEADER_NAMES if label not in raw.columns]
     if missing:
-        raise ValueError(f"columns missing in {path}: {', '.join(missing)}")
+        raise ValueError(f"columns missing in {files[0]}: {', '.join(missing)}")
 
     def typed(label: str, name: str) -> Column:
         text, kind = F.col(f"`{label}`"), schema.INCIDENTS[name].dataType

@@ -41,6 +41,23 @@ def test_csv_export_with_quotes_breaks_and_other_column_order(spark, tmp_path):
     assert (two.number_of_arrests, two.severity) == (2, "Medium")
 
 
+def test_csv_files_of_one_folder_keep_their_own_column_order(spark, tmp_path):
+    labels = list(CSV_HEADER_NAMES)
+    values = ["CR-1", "2025-01-02", "04:16", "Austin", "Main St", "30.1", "-97.7", "Theft", "1", "0", "No Arrest", "Low"]
+    folder = tmp_path / "some exports"
+    folder.mkdir()
+    by_label = dict(zip(labels, values))
+    for name, order in (("a", labels), ("b", labels[::-1]), ("c 1", labels[::-1]), ("d", ["Note", *labels[3:], *labels[:3]])):
+        rows = [order, [by_label.get(label, "x") for label in order]]
+        (folder / f"{name}.csv").write_text("".join(",".join(row) + "\n" for row in rows))
+    found = read_incidents_csv(spark, str(folder)).collect()
+    assert len(found) == 4 and len(set(found)) == 1
+    assert (found[0].crime_id, found[0].latitude, found[0].severity) == ("CR-1", 30.1, "Low")
+    (folder / "e.csv").write_text("Crime ID,Date\nCR-1,2025-01-02\n")
+    with pytest.raises(ValueError, match="Severity"):
+        read_incidents_csv(spark, str(folder))
+
+
 def test_csv_export_without_a_needed_column(spark, tmp_path):
     (tmp_path / "export.csv").write_text("Crime ID,Date\nCR-1,2025-01-02\n")
     with pytest.raises(ValueError, match="Severity"):
