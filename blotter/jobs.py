@@ -184,10 +184,10 @@ def ingest_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_incident_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Starts the stored incident table from the base rows, merges the feed into it, returns it."""
-    table = upsert.VersionTable(spark, output_dir(spark, "incident_table", feed.run_key(tables_dir)))
-    table.initialize(upsert.base_versions(read_incidents(spark, tables_dir)))
-    table.merge(upsert.feed_versions(approx.dedupe_feed(read_feed(spark, tables_dir))))
-    return upsert.upsert_view(table.read())
+    table = output_dir(spark, "incident_table", feed.run_key(tables_dir))
+    upsert.write_versions(upsert.base_versions(read_incidents(spark, tables_dir)), table, upsert.BASE_BATCH)
+    upsert.write_versions(upsert.feed_versions(read_feed(spark, tables_dir)), table, 0)
+    return upsert.upsert_view(upsert.read_versions(spark, table))
 
 
 def conform_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:

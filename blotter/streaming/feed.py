@@ -3,8 +3,8 @@
 The feed is read with ``readStream`` and a declared schema from its landing
 folder (or file).  Every job keeps a checkpoint in the shared checkpoint
 folder, so a stopped job resumes where it left off: file sources and file
-sinks are exactly-once through their logs, and ``foreachBatch`` merges are
-idempotent (see ``operators.upsert``), so a replayed batch changes nothing.
+sinks are exactly-once through their logs, and ``foreachBatch`` writes go to a folder
+named by the batch's number, so a replayed batch changes nothing.
 Jobs run with ``trigger(availableNow=True)``: they process what has landed
 and stop, which suits scheduled runs; the same plans run continuously with
 a processing-time trigger.
@@ -16,6 +16,8 @@ import hashlib
 import posixpath
 from collections.abc import Iterator
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +27,9 @@ from pyspark.sql.streaming.state import GroupState
 
 from blotter import schema
 from blotter.functions.text import text_or_empty
-from blotter.operators.upsert import VersionTable, base_versions, feed_versions, upsert_view
-from blotter.session import output_dir, stream_checkpoint
+from blotter.operators.upsert import (BASE_BATCH, base_versions, feed_versions, read_versions, upsert_view,
+                                      write_versions)
+from blotter.session import materialize, output_dir, stream_checkpoint
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # A message arriving more than this many days after its event is late.
@@ -36,6 +39,14 @@ ARRIVAL_DISORDER_DAYS = 2
 # Parts in which a day's reports are held until the day closes; more make each part's state smaller.
 STATE_BUCKETS = 16
 
+# Stands for a missing time in the state of a report.
+NO_TIME = -(1 << 62)
+REPORT_FIELDS = ["received", "feed_id", "event_time", "arrests", "city", "crime_type", "location"]
+# The running totals are kept for each of these; there are as many whatever the number of reports.
+GROUP = ["city", "crime_type", "year"]
+GROUP_SCHEMA = ("city string, crime_type string, year int, incidents long, arrests long, "
+                "latest struct<event_time: timestamp, crime_id: string, location: string>")
+
 
 def run_key(source: str) -> str:
     """Short stable name for a source path, so each source keeps its own state."""
@@ -97,30 +108,21 @@ def dedupe_feed_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return spark.read.schema(schema.INCIDENT_FEED).parquet(out)
 
 
-def _merge_batches(table: VersionTable, after=None):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(feed_versions(batch.dropDuplicates(["feed_id"])))
-        if after is not None:
-            after(table)
-    return apply
-
-
 def upsert_feed_stream(spark: SparkSession, base: DataFrame, source: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream feed messages into the incident table so it holds the newest version of each report.
 
-    The table starts from ``base`` when it does not exist yet; each
-    micro-batch is merged by crime_id.  Replays of a batch after a restart
-    are harmless because the merge is idempotent.
+    The table starts from ``base`` when it does not exist yet.  Every micro-batch adds
+    its own newest versions under its number and writes the same again when it is
+    replayed after a restart; readers take the newest over all batches.
     """
     out, ck = _paths(spark, "incident_upsert", source)
-    table = VersionTable(spark, out)
-    if not table.exists():
-        table.initialize(base_versions(base))
+    if not _exists(spark, posixpath.join(out, f"batch={BASE_BATCH}", "_SUCCESS")):
+        write_versions(base_versions(base), out, BASE_BATCH)
     _finish(feed_stream(spark, source, max_files_per_trigger).writeStream
-            .foreachBatch(_merge_batches(table)).option("checkpointLocation", ck)
-            .trigger(availableNow=True).start())
-    return upsert_view(table.read())
+            .foreachBatch(lambda batch, number: write_versions(feed_versions(batch), out, number))
+            .option("checkpointLocation", ck).trigger(availableNow=True).start())
+    return upsert_view(read_versions(spark, out))
 
 
 def _late(col_received: str = "received_at", col_event: str = "event_time"):
@@ -217,79 +219,137 @@ def _has_rows_dir(spark: SparkSession, path: str) -> bool:
     return _exists(spark, posixpath.join(path, "_spark_metadata"))
 
 
-def city_latest(versions: DataFrame) -> DataFrame:
-    """Per city of the newest versions: reports, arrests and the most recent report."""
-    latest = F.max(F.struct("event_time", "crime_id", "crime_type", "location"))
-    return (versions.where(F.col("city").isNotNull()).groupBy("city").agg(
-        F.count(F.lit(1)).alias("incidents"),
-        F.count_if(F.col("arrest_made") == "Arrest Made").alias("arrests"),
-        latest.alias("_l"))
-        .select("city", "incidents", "arrests",
-                F.col("_l.crime_id").alias("latest_crime_id"),
-                F.col("_l.event_time").alias("latest_event_time"),
-                F.col("_l.crime_type").alias("latest_crime_type"),
-                F.col("_l.location").alias("latest_location")))
-
-
-def live_kpis(versions: DataFrame) -> DataFrame:
-    """Five KPI rows over the newest version of every report."""
-    rows = versions.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_distinct("city").alias("cities"),
-        F.max(F.struct("event_time", "crime_id", "crime_type", "city", "location")).alias("latest"))
-    years = (versions.groupBy(F.year("event_time").alias("year")).agg(F.count(F.lit(1)).alias("n"))
-             .agg(F.max(F.struct("year", "n")).alias("y")))
-    top = (versions.groupBy("crime_type").agg(F.count(F.lit(1)).alias("n"))
-           .agg(F.min(F.struct((-F.col("n")).alias("neg"), "crime_type")).alias("t")))
-    latest = F.col("latest")
-    row_kpis = rows.select(F.inline(F.array(
-        F.struct(F.lit(1).alias("_ord"), F.lit("Total incidents (all years)").alias("metric"),
-                 F.col("total").cast("string").alias("value")),
-        F.struct(F.lit(4).alias("_ord"), F.lit("Cities covered").alias("metric"),
-                 F.col("cities").cast("string").alias("value")),
-        F.struct(F.lit(5).alias("_ord"), F.lit("Most recent incident").alias("metric"),
-                 F.when(latest.isNotNull(), F.concat(
-                     text_or_empty(latest["crime_type"]), F.lit(" @ "), text_or_empty(latest["city"]),
-                     F.lit(" ("), text_or_empty(latest["location"]), F.lit(") on "),
-                     F.date_format(latest["event_time"], "yyyy-MM-dd HH:mm"))).alias("value")))))
-    year_kpi = years.where(F.col("y.year").isNotNull()).select(
-        F.lit(2).alias("_ord"), F.concat(F.lit("Incidents reported in "), F.col("y.year").cast("string")).alias("metric"),
-        F.col("y.n").cast("string").alias("value"))
-    top_kpi = top.where(F.col("t").isNotNull()).select(
-        F.lit(3).alias("_ord"), F.lit("Most common crime type").alias("metric"),
-        F.concat(F.col("t.crime_type"), F.lit(" ("), (-F.col("t.neg")).cast("string"), F.lit(")")).alias("value"))
-    return row_kpis.unionByName(year_kpi).unionByName(top_kpi).orderBy("_ord").select("metric", "value")
-
-
-def _summary_stream(spark: SparkSession, job: str, source: str, summarise,
-                    max_files_per_trigger: int | None) -> DataFrame:
+def revisions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What new messages change about one report: its old version goes (-1) and its new one comes (1)."""
+    old = newest = tuple(state.get) if state.exists else None
+    for batch in batches:
+        for row in batch[REPORT_FIELDS].itertuples(index=False, name=None):
+            if newest is None or row[:2] > newest[:2]:
+                newest = row
+    if newest is not old:
+        state.update(newest)
+        yield pd.DataFrame([(key[0], sign, *row) for sign, row in ((-1, old), (1, newest)) if row],
+                           columns=["crime_id", "sign", *REPORT_FIELDS])
+
+
+def revision_stream(messages: DataFrame) -> DataFrame:
+    """Changes of the newest versions of reports, from the state kept for each report."""
+    fields = "received long, feed_id long, event_time long, arrests int, city string, crime_type string, location string"
+    reports = messages.where("crime_id IS NOT NULL").select(
+        "crime_id", F.coalesce(F.unix_micros("received_at"), F.lit(NO_TIME)).alias("received"), "feed_id",
+        F.coalesce(F.unix_micros("event_time"), F.lit(NO_TIME)).alias("event_time"),
+        F.coalesce((F.col("arrest_made") == "Arrest Made").cast("int"), F.lit(0)).alias("arrests"),
+        "city", "crime_type", "location")
+    return (reports.groupBy("crime_id")
+            .applyInPandasWithState(revisions, f"crime_id string, sign int, {fields}", fields, "append", "NoTimeout")
+            .withColumn("event_time", F.when(F.col("event_time") != NO_TIME, F.timestamp_micros("event_time")))
+            .withColumn("year", F.year("event_time")).drop("received", "feed_id"))
+
+
+def _of_same_group(one: DataFrame, other: DataFrame):
+    return reduce(and_, [one[name].eqNullSafe(other[name]) for name in GROUP])
+
+
+def current_groups(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """Totals of every city, type and year as the last batch that changed them left them."""
+    path = posixpath.join(out, "groups")
+    if not _exists(spark, path):
+        return spark.createDataFrame([], GROUP_SCHEMA)
+    rows = spark.read.schema(f"{GROUP_SCHEMA}, batch long").parquet(path)
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
+    values = F.max_by(F.struct("incidents", "arrests", "latest"), "batch").alias("now")
+    return rows.groupBy(*GROUP).agg(values).select(*GROUP, "now.*")
+
+
+def apply_revisions(changes: DataFrame, number: int, out: str) -> None:
+    """Bring the totals of those groups up to date that a micro-batch changes.
+
+    Counts are added to and taken from.  A group's latest report is compared with the
+    new ones; only if it has gone and none of them follows it, the group's
+    stored changes are read again.  A replayed batch starts from the totals before it
+    and writes the same.
+    """
+    spark = changes.sparkSession
+    log = posixpath.join(out, "changes")
+    changes.write.mode("overwrite").parquet(posixpath.join(log, f"batch={number}"))
+    changes = spark.read.schema(changes.schema).parquet(posixpath.join(log, f"batch={number}"))
+    report = F.struct("event_time", "crime_id", "location")
+    moved = changes.groupBy(*GROUP).agg(
+        F.sum("sign").alias("more"), F.sum(F.col("sign") * F.col("arrests")).alias("more_arrests"),
+        F.max(F.when(F.col("sign") > 0, report)).alias("came"), F.max(F.when(F.col("sign") < 0, report)).alias("went"))
+    old = current_groups(spark, out, number)
+    came, went, latest = F.col("came"), F.col("went"), F.col("latest")
+    rank = ["event_time", "crime_id"]
+    stays = latest.isNull() | went.isNull() | (went < latest)
+    follows = F.struct(*[came[name] for name in rank]) >= F.struct(*[latest[name] for name in rank])
+    updated = materialize(
+        moved.join(old, _of_same_group(moved, old), "left")
+        .select(*[moved[name] for name in GROUP], (F.coalesce("incidents", F.lit(0)) + F.col("more")).alias("incidents"),
+                (F.coalesce(old["arrests"], F.lit(0)) + F.col("more_arrests")).alias("arrests"),
+                F.when(stays, F.greatest(latest, came)).when(came.isNotNull() & follows, came).alias("latest"))
+        .withColumn("lost", F.col("latest").isNull() & (F.col("incidents") > 0)), "changed-groups")
+    lost = updated.where("lost").select(GROUP)
+    stored = spark.read.schema(f"{_ddl(changes)}, batch long").parquet(log).where(F.col("batch") <= number)
+    again = (stored.join(F.broadcast(lost), _of_same_group(stored, lost), "left_semi")
+             .groupBy(*GROUP, "event_time", "crime_id", "location").agg(F.sum("sign").alias("there")).where("there > 0")
+             .groupBy(*GROUP).agg(F.max(report).alias("found")))
+    (updated.join(again, _of_same_group(updated, again), "left")
+     .select(*[updated[name] for name in GROUP], "incidents", "arrests", F.coalesce("latest", "found").alias("latest"))
+     .coalesce(1).write.mode("overwrite").parquet(posixpath.join(out, "groups", f"batch={number}")))
+
+
+def _ddl(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+
+
+def report_groups_stream(spark: SparkSession, job: str, source: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Totals and latest report of every city, type and year, kept current from the feed stream.
+
+    Each report counts in its newest version.  A micro-batch touches only the groups that it changes.
+    """
+    _use_rocksdb(spark)
     out, ck = _paths(spark, job, source)
-    table = VersionTable(spark, posixpath.join(out, "versions"))
-    result_path = posixpath.join(out, "result")
-    if not table.exists():
-        table.initialize_empty()
-
-    def refresh(t: VersionTable) -> None:
-        summarise(t.read()).coalesce(1).write.mode("overwrite").parquet(result_path)
-
-    _finish(feed_stream(spark, source, max_files_per_trigger).writeStream
-            .foreachBatch(_merge_batches(table, refresh)).option("checkpointLocation", ck)
-            .trigger(availableNow=True).start())
-    if not _exists(spark, result_path):
-        refresh(table)
-    return spark.read.parquet(result_path)
-
-
-def latest_by_city_stream(spark: SparkSession, source: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-city totals and most recent report, refreshed after every micro-batch."""
-    return _summary_stream(spark, "latest_by_city", source, city_latest, max_files_per_trigger)
-
-
-def live_kpis_stream(spark: SparkSession, source: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """The five live KPI rows, refreshed after every micro-batch."""
-    return _summary_stream(spark, "live_kpis", source, live_kpis, max_files_per_trigger)
+    _finish(revision_stream(feed_stream(spark, source, max_files_per_trigger)).writeStream
+            .foreachBatch(lambda changes, number: apply_revisions(changes, number, out))
+            .option("checkpointLocation", ck).trigger(availableNow=True).start())
+    return current_groups(spark, out).where("incidents > 0")
+
+
+def latest_by_city_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-city totals and most recent report, current after every micro-batch."""
+    groups = report_groups_stream(spark, "latest_by_city", source, max_files_per_trigger)
+    latest = F.max(F.struct("latest.event_time", "latest.crime_id", "crime_type", "latest.location")).alias("latest")
+    return (groups.where("city IS NOT NULL").groupBy("city")
+            .agg(F.sum("incidents").alias("incidents"), F.sum("arrests").alias("arrests"), latest)
+            .select("city", "incidents", "arrests", *[
+                F.col(f"latest.{name}").alias(f"latest_{name}")
+                for name in ("crime_id", "event_time", "crime_type", "location")]))
+
+
+def live_kpis_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The five live KPI rows, current after every micro-batch."""
+    groups = report_groups_stream(spark, "live_kpis", source, max_files_per_trigger)
+    latest = F.struct("latest.event_time", "latest.crime_id", "crime_type", "city", "latest.location")
+    total = groups.agg(F.coalesce(F.sum("incidents"), F.lit(0)).alias("total"), F.count_distinct("city").alias("cities"),
+                       F.max(latest).alias("latest"))
+    years = (groups.where("year IS NOT NULL").groupBy("year").agg(F.sum("incidents").alias("n"))
+             .agg(F.max(F.struct("year", "n")).alias("year")))
+    types = (groups.where("crime_type IS NOT NULL").groupBy("crime_type").agg(F.sum("incidents").alias("n"))
+             .agg(F.min(F.struct((-F.col("n")).alias("n"), "crime_type")).alias("top")))
+    last = F.col("latest")
+    found = [
+        (F.lit("Total incidents (all years)"), F.col("total")),
+        (F.concat(F.lit("Incidents reported in "), F.col("year.year")), F.col("year.n")),
+        (F.when(F.col("top").isNotNull(), "Most common crime type"),
+         F.concat(F.col("top.crime_type"), F.lit(" ("), -F.col("top.n"), F.lit(")"))),
+        (F.lit("Cities covered"), F.col("cities")),
+        (F.lit("Most recent incident"), F.when(last.isNotNull(), F.concat(
+            text_or_empty(last["crime_type"]), F.lit(" @ "), text_or_empty(last["city"]), F.lit(" ("),
+            text_or_empty(last["location"]), F.lit(") on "), F.date_format(last["event_time"], "yyyy-MM-dd HH:mm")))),
+    ]
+    rows = F.array(*[F.struct(metric.alias("metric"), value.cast("string").alias("value")) for metric, value in found])
+    return total.crossJoin(years).crossJoin(types).select(F.inline(rows)).where("metric IS NOT NULL")
 
 
 FEED_DEDUPE_SQL = "SELECT DISTINCT ON (feed_id) * FROM incident_feed"

@@ -72,35 +72,49 @@ def test_event_clocks_ahead_close_no_window(spark, tmp_path, job):
     assert written.agg(F.sum("incidents")).first()[0] == 7
 
 
+def test_running_totals_follow_revisions(spark, tmp_path):
+    def at(day, hour=0):
+        return datetime(2025, 3, day, hour)
+
+    files = [
+        [message(1, "CR-1", at(1), at(1)), message(2, "CR-2", at(2), at(2)), message(3, "CR-3", at(3), at(3))],
+        [message(4, "CR-3", at(3), at(4), city="B"), message(5, "CR-1", at(1), at(1, 1), crime_type="Fraud")],
+        [message(4, "CR-3", at(3), at(4), city="B"), message(6, "CR-3", at(3), at(3, 5), city="C")],
+        [message(7, "CR-3", at(3), at(6), city=None), message(8, "CR-4", at(2), at(7), crime_type="Fraud")],
+    ]
+    landing = str(tmp_path / "landing")
+    expected = [{"A": (3, "CR-3")}, {"A": (2, "CR-2"), "B": (1, "CR-3")}, {"A": (2, "CR-2"), "B": (1, "CR-3")},
+                {"A": (3, "CR-4")}]
+    for file, totals in zip(files, expected):
+        spark.createDataFrame(file, INCIDENT_FEED).coalesce(1).write.mode("append").parquet(landing)
+        found = feed.latest_by_city_stream(spark, landing).collect()
+        assert {row.city: (row.incidents, row.latest_crime_id) for row in found} == totals
+    kpis = dict(map(tuple, feed.live_kpis_stream(spark, landing, max_files_per_trigger=1).collect()))
+    assert kpis == {"Total incidents (all years)": "4", "Incidents reported in 2025": "4", "Cities covered": "1",
+                    "Most common crime type": "Fraud (2)", "Most recent incident": "Theft @  (x) on 2025-03-03 00:00"}
+
+
+def test_a_replayed_batch_changes_no_total(spark, tmp_path):
+    out = str(tmp_path)
+    changes = spark.createDataFrame(
+        [("CR-1", 1, datetime(2025, 3, 1), 1, "A", "Theft", "x", 2025)],
+        "crime_id string, sign int, event_time timestamp, arrests int, city string, crime_type string, location string, year int")
+    for number in (0, 1, 1):
+        feed.apply_revisions(changes.withColumn("crime_id", F.lit(f"CR-{number}")), number, out)
+    assert [(row.incidents, row.arrests) for row in feed.current_groups(spark, out).collect()] == [(2, 2)]
+
+
 def version(crime_id, feed_id, city):
     """A store row made up for the test; without a feed_id it is a base row."""
     received = None if feed_id is None else datetime(2025, 1, feed_id)
     return (crime_id, *[None] * 2, city, *[None] * 8, "base" if feed_id is None else "feed", received, feed_id, None)
 
 
-def test_version_table_survives_interrupted_writes(spark, tmp_path):
+def test_stored_versions_survive_repeated_and_older_merges(spark, tmp_path):
     path = str(tmp_path / "versions")
-
-    def rows(*versions):
-        return spark.createDataFrame(list(versions), upsert.STORE_SCHEMA)
-
-    def content():
-        return {row.crime_id: row.city for row in upsert.VersionTable(spark, path).read().collect()}
-
-    def interrupt(name):
-        rows(version("lost", 9, "x")).write.parquet(f"{path}/{name}")
-        os.remove(f"{path}/{name}/_SUCCESS")
-
-    interrupt("0000000000-full")
-    table = upsert.VersionTable(spark, path, max_deltas=3)
-    assert not table.exists()
-    table.initialize(rows(version("a", None, "old"), version("b", None, "base")))
-    assert content() == {"a": "old", "b": "base"}
-    interrupt("0000000002-delta")
-    assert content() == {"a": "old", "b": "base"}
-    for feed_id, city in ((3, "new"), (2, "older"), (3, "new")):
-        table.merge(rows(version("a", feed_id, city)))
-        assert content() == {"a": "new", "b": "base"}
-    table.merge(rows(version("c", 1, "first")))
-    assert content() == {"a": "new", "b": "base", "c": "first"}
-    assert upsert.VersionTable(spark, path)._current()[0].endswith("-full")
+    merges = [(upsert.BASE_BATCH, [version("a", None, "old"), version("b", None, "base")]), (0, [version("a", 3, "new")]),
+              (1, [version("a", 2, "older"), version("c", 1, "first")]), (1, [version("a", 2, "older"), version("c", 1, "first")])]
+    for number, rows in merges:
+        upsert.write_versions(spark.createDataFrame(rows, upsert.STORE_SCHEMA), path, number)
+    found = {row.crime_id: row.city for row in upsert.read_versions(spark, path).collect()}
+    assert found == {"a": "new", "b": "base", "c": "first"}
