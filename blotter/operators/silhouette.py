@@ -6,18 +6,18 @@ b_i = min over labels c != l of (sum of distances to the rows of c) / W_c;
 s_i = (b_i - a_i) / max(a_i, b_i), 0 when W_l = 1 or max(a_i, b_i) = 0;
 silhouette = sum(w_i s_i) / sum(w_i).
 
-The distance sums need every point against every point.  No pair is ever
-emitted as a row: the point set is cut into blocks of at most
-``BLOCK_POINTS``; each block (a checked, bounded size) is broadcast and a
-``mapInPandas`` pass over all points adds up, in numpy, each point's
-distances to the block per label.  With one block the silhouette is
-finished inside the pass; with several, the per-label sums of each block
-are added up by a grouped aggregate before a and b are formed.  Several
-labelings (e.g. one per k of a sweep) share each distance computation.
+The distance sums need every point against every point.  The points are cut into
+blocks, and every block meets all others one after the other in a task of its own, which
+adds up its points' distances per label and then finishes their silhouettes.  A task
+holds two blocks and the sums of one, whatever the number of points; no pair is
+ever a row, and no point passes through the driver.  Several labelings (e.g. one per k
+of a sweep) share each distance computation.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,141 +26,91 @@ from pyspark.sql import functions as F
 from blotter.functions import kernels
 from blotter.operators.enrich import with_enriched
 from blotter.operators.features import FEATURES, Z_COLUMNS, _sql_z, weighted_points
-from blotter.session import checkpoint_dir, single_threaded_workers
-
-BLOCK_POINTS = 40_000
-
-
-def label_codes(points: DataFrame, label_cols: list[str]) -> tuple[DataFrame, list[int]]:
-    """Integer codes 0..L-1 for each label column (labels sorted), and L per column."""
-    coded = points
-    sizes = []
-    for j, c in enumerate(label_cols):
-        values = sorted(r[0] for r in points.select(c).distinct().collect())
-        mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))])
-        coded = coded.withColumn(f"_lab{j}", mapping[F.col(c)])
-        sizes.append(len(values))
-    return coded, sizes
+from blotter.session import materialize, single_threaded_workers
+
+BLOCK_POINTS = 1_024
+
+_BLOCK_SCHEMA = "block long, weights binary, z binary, codes array<binary>, labels array<array<string>>"
+
+
+def packed_blocks(points: DataFrame, label_cols: list[str], blocks: int) -> DataFrame:
+    """One row per block: its points' weights and places, and for each labeling the labels with their codes."""
+    def pack(group: pd.DataFrame) -> pd.DataFrame:
+        coded = [pd.factorize(group[name]) for name in label_cols]
+        return pd.DataFrame({
+            "block": group["block"].iloc[:1], "weights": group["w"].to_numpy(dtype=float).tobytes(),
+            "z": group[Z_COLUMNS].to_numpy(dtype=float).tobytes(),
+            "codes": [[codes.astype("<i4").tobytes() for codes, _ in coded]], "labels": [[list(names) for _, names in coded]]})
+
+    labels = [F.col(name).cast("string").alias(name) for name in label_cols]
+    return (points.select(F.pmod("pid", F.lit(blocks)).alias("block"), "w", *Z_COLUMNS, *labels)
+            .groupBy("block").applyInPandas(pack, _BLOCK_SCHEMA))
+
+
+class LabelSums:
+    """Distance sums of one block's points to every label of one labeling, as blocks arrive."""
+
+    def __init__(self, points: int):
+        self.places: dict[str, int] = {}
+        self.sums, self.weights = np.zeros((points, 0)), np.zeros(0)
+
+    def columns(self, labels: Iterable[str]) -> list[int]:
+        found = [self.places.setdefault(label, len(self.places)) for label in labels]
+        new = len(self.places) - len(self.weights)
+        self.sums, self.weights = np.pad(self.sums, ((0, 0), (0, new))), np.pad(self.weights, (0, new))
+        return found
+
+
+def block_silhouettes(meetings: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Weighted silhouette sums of each block, whose meetings with all blocks follow each other."""
+    current, own, weights = None, [], np.zeros(0)
+
+    def finished() -> Iterator[pd.DataFrame]:
+        for labeling, (sums, places) in enumerate(own):
+            values = kernels.silhouette_from_sums(sums.sums, places, sums.weights)
+            yield pd.DataFrame({"labeling": [labeling], "labels": len(sums.places), "w": weights.sum(),
+                                "ws": (weights * values).sum()})
+
+    for batch in meetings:
+        for row in batch.itertuples(index=False):
+            if row.block != current:
+                yield from finished()
+                current, weights = row.block, np.frombuffer(row.weights)
+                z = np.frombuffer(row.z).reshape(-1, len(Z_COLUMNS))
+                own = []
+                for codes, labels in zip(row.codes, row.labels):
+                    sums = LabelSums(len(weights))
+                    own.append((sums, np.array(sums.columns(labels))[np.frombuffer(codes, "<i4")]))
+            codes = np.stack([np.frombuffer(column, "<i4") for column in row.other_codes], axis=1)
+            onehots = kernels.onehots(codes, np.frombuffer(row.other_weights), [len(labels) for labels in row.other_labels])
+            found = kernels.distance_sums(z, np.frombuffer(row.other_z).reshape(-1, len(Z_COLUMNS)), onehots)
+            for (sums, _), more, onehot, labels in zip(own, found, onehots, row.other_labels):
+                columns = sums.columns(labels)
+                sums.sums[:, columns] += more
+                sums.weights[columns] += onehot.sum(axis=0)
+    yield from finished()
 
 
 def silhouettes(points: DataFrame, label_cols: list[str], block_points: int = BLOCK_POINTS) -> list[float | None]:
-    """Exact weighted silhouette of ``points`` (pid, w, z_*) for each label column."""
-    spark = points.sparkSession
-    checkpoint_dir(spark)
-    single_threaded_workers(spark)
-    coded, n_labels = label_codes(points, label_cols)
-    lab_cols = [f"_lab{j}" for j in range(len(label_cols))]
-    pts = coded.select("pid", "w", *Z_COLUMNS, *lab_cols).checkpoint()
-    n_points = pts.count()
-    if n_points == 0:
-        return [None] * len(label_cols)
-    totals_rows = [pts.groupBy(c).agg(F.sum("w").alias("w")).collect() for c in lab_cols]
-    totals = []
-    for n, rows in zip(n_labels, totals_rows):
-        t = np.zeros(n)
-        for r in rows:
-            t[int(r[0])] = r["w"]
-        totals.append(t)
-    blocks = max(1, -(-n_points // block_points))
-    parallel = max(spark.sparkContext.defaultParallelism, 1)
-    spread = pts.repartition(parallel * 2)
-    if blocks == 1:
-        result = _one_block(spark, spread, pts, lab_cols, n_labels, totals)
-    else:
-        result = _many_blocks(spark, spread, pts, lab_cols, n_labels, totals, blocks)
-    out = []
-    for j, n in enumerate(n_labels):
-        value = result.get(j)
-        out.append(value if n >= 2 else None)
-    return out
-
-
-def _collect_block(pts: DataFrame, lab_cols: list[str], where=None) -> dict:
-    sel = pts if where is None else pts.where(where)
-    pdf = sel.select("w", *Z_COLUMNS, *lab_cols).toPandas()
-    return {"z": pdf[Z_COLUMNS].to_numpy(dtype=float), "w": pdf["w"].to_numpy(dtype=float),
-            "lab": pdf[lab_cols].to_numpy(dtype=np.int64)}
-
-
-def _one_block(spark, spread, pts, lab_cols, n_labels, totals) -> dict[int, float]:
-    block = spark.sparkContext.broadcast(_collect_block(pts, lab_cols))
-    tot = spark.sparkContext.broadcast(totals)
-
-    def kernel(batches):
-        b = block.value
-        onehots = kernels.onehots(b["lab"], b["w"], n_labels)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            zi = pdf[Z_COLUMNS].to_numpy(dtype=float)
-            sums = kernels.distance_sums(zi, b["z"], onehots)
-            frames = []
-            for j, s in enumerate(sums):
-                own = pdf[lab_cols[j]].to_numpy(dtype=np.int64)
-                sil = kernels.silhouette_from_sums(s, own, tot.value[j])
-                frames.append(pd.DataFrame({"labeling": j, "w": pdf["w"].to_numpy(dtype=float),
-                                            "ws": pdf["w"].to_numpy(dtype=float) * sil}))
-            yield pd.concat(frames, ignore_index=True)
-
-    per_point = spread.mapInPandas(kernel, "labeling int, w double, ws double")
-    rows = per_point.groupBy("labeling").agg((F.sum("ws") / F.sum("w")).alias("s")).collect()
-    block.unpersist()
-    tot.unpersist()
-    return {int(r["labeling"]): float(r["s"]) for r in rows}
-
-
-def _many_blocks(spark, spread, pts, lab_cols, n_labels, totals, blocks) -> dict[int, float]:
-    """Exact path for large point sets: per-block label sums, added by a grouped aggregate."""
-    block_of = F.pmod(F.col("pid"), F.lit(blocks))
-    partials = None
-    for bi in range(blocks):
-        block = spark.sparkContext.broadcast(_collect_block(pts, lab_cols, block_of == bi))
-
-        def kernel(batches, block=block):
-            b = block.value
-            onehots = kernels.onehots(b["lab"], b["w"], n_labels)
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                zi = pdf[Z_COLUMNS].to_numpy(dtype=float)
-                sums = kernels.distance_sums(zi, b["z"], onehots)
-                frames = []
-                for j, s in enumerate(sums):
-                    n = s.shape[1]
-                    frames.append(pd.DataFrame({
-                        "pid": np.repeat(pdf["pid"].to_numpy(), n), "labeling": j,
-                        "label": np.tile(np.arange(n), len(pdf)), "s": s.reshape(-1)}))
-                yield pd.concat(frames, ignore_index=True)
-
-        part = spread.mapInPandas(kernel, "pid long, labeling int, label int, s double")
-        partials = part if partials is None else partials.unionByName(part)
-    sums = partials.groupBy("pid", "labeling", "label").agg(F.sum("s").alias("s"))
-    result = {}
-    for j, (n, t) in enumerate(zip(n_labels, totals)):
-        tot_map = F.create_map(*[x for i, v in enumerate(t) for x in (F.lit(i), F.lit(float(v)))])
-        own = pts.select("pid", "w", F.col(lab_cols[j]).alias("own"))
-        joined = sums.where(F.col("labeling") == j).join(own, "pid")
-        w_c = tot_map[F.col("label")]
-        w_own = tot_map[F.col("own")]
-        per_point = joined.groupBy("pid", "w", "own").agg(
-            F.max(F.when(F.col("label") == F.col("own"), F.col("s") / F.greatest(w_own - 1, F.lit(1.0)))).alias("a"),
-            F.min(F.when((F.col("label") != F.col("own")) & (w_c > 0), F.col("s") / w_c)).alias("b"),
-            F.first(w_own).alias("w_own"))
-        m = F.greatest("a", "b")
-        s = F.when((F.col("w_own") > 1) & F.col("b").isNotNull() & (m > 0),
-                   (F.col("b") - F.col("a")) / m).otherwise(0.0)
-        r = per_point.agg((F.sum(F.col("w") * s) / F.sum("w")).alias("s")).first()
-        result[j] = float(r["s"]) if r["s"] is not None else None
-    return result
+    """Exact weighted silhouette of ``points`` (pid, w, z_*) for each label column; None below two labels."""
+    single_threaded_workers(points.sparkSession)
+    blocks = max(1, -(-points.count() // block_points))
+    packed = materialize(packed_blocks(points, label_cols, blocks), "point-blocks")
+    others = packed.toDF("other", *[f"other_{name}" for name in packed.columns[1:]])
+    meetings = (packed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
+                .join(others, "other").repartition(2 * blocks, "block").sortWithinPartitions("block", "other"))
+    found = (meetings.mapInPandas(block_silhouettes, "labeling int, labels long, w double, ws double")
+             .groupBy("labeling").agg(F.max("labels").alias("labels"), (F.sum("ws") / F.sum("w")).alias("value")).collect())
+    values = {row["labeling"]: row["value"] for row in found if row["labels"] >= 2}
+    return [values.get(labeling) for labeling in range(len(label_cols))]
 
 
 def label_silhouette(rows: DataFrame, scale, label: str = "city",
                      block_points: int = BLOCK_POINTS) -> DataFrame:
     """Silhouette of the grouping of feature rows by ``label`` (rows with a null label dropped)."""
     spark = rows.sparkSession
-    labelled = rows.where(F.col(label).isNotNull())
-    points = weighted_points(labelled, scale, label=label)
-    counts = labelled.agg(F.count(F.lit(1)).alias("points"), F.count_distinct(label).alias("labels")).first()
+    points = materialize(weighted_points(rows.where(F.col(label).isNotNull()), scale, label=label), "labelled-points")
+    counts = points.agg(F.coalesce(F.sum("w"), F.lit(0)).alias("points"), F.count_distinct(label).alias("labels")).first()
     value = silhouettes(points, [label], block_points)[0] if counts["labels"] >= 2 else None
     return spark.createDataFrame([(int(counts["points"]), int(counts["labels"]), value)],
                                  "points bigint, labels bigint, silhouette double")

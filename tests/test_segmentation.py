@@ -13,6 +13,7 @@ import pytest
 
 from blotter.operators import features, kmeans, segments, sweep, ward
 from blotter.operators.enrich import enrich
+from blotter.operators.silhouette import silhouettes
 from blotter.schema import INCIDENTS
 
 CITIES = {"Alder": (40.1, -90.2), "Birch": (35.5, -100.4), "Cedar": (45.9, -80.7),
@@ -180,3 +181,17 @@ def test_principal_components_match_an_eigendecomposition(enriched, spark):
     assert np.allclose(np.abs(loadings), np.abs(directions[:2]), atol=1e-8)
     scores = features.pca_scores(rows, scale, model).toPandas()[["pc1", "pc2"]].to_numpy()
     assert np.allclose(np.sort(scores, axis=0), np.sort(z @ loadings.T, axis=0), atol=1e-8)
+
+
+@pytest.mark.parametrize("block_points", [7, 1024])
+def test_silhouette_of_several_labelings_in_blocks(spark, block_points):
+    rng = np.random.default_rng(5)
+    z = rng.normal(size=(90, 5))
+    z[:30] += 2
+    labelings = [np.repeat(["a", "b", "c"], 30), rng.integers(0, 4, 90).astype(str), np.array(["same"] * 90)]
+    rows = [(i, 1.0, *map(float, z[i]), *(str(labels[i]) for labels in labelings)) for i in range(90)]
+    points = spark.createDataFrame(rows, ["pid", "w", *features.Z_COLUMNS, "one", "two", "three"])
+    found = silhouettes(points, ["one", "two", "three"], block_points)
+    assert found[:2] == pytest.approx([exact_silhouette(z, labels) for labels in labelings[:2]])
+    assert found[2] is None
+    assert silhouettes(points.limit(0), ["one"]) == [None]
