@@ -22,6 +22,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+def set_aside(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` without names that begin with an underscore, and how to rename the columns back.
+
+    Operators call their own inner columns so.
+    """
+    names = {f"set aside {i}": name for i, name in enumerate(docs.columns) if name.startswith("_")}
+    return docs.withColumnsRenamed({name: aside for aside, name in names.items()}), names
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """All columns of ``docs`` as one struct ``row``, so that no name can clash in a join."""
     return docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.common import read_documents, uniform
+from blotter.llm.common import read_documents, uniform, set_aside
 from blotter.llm.wordhash import blocks, mix, word_hashes
 from blotter.session import materialize
 
@@ -145,10 +145,11 @@ def resample_by_labels(docs: DataFrame, labels: DataFrame, max_examples: int = M
     If more than ``max_examples`` are labelled so, those with the smallest hashed
     ids are taken; that bound is what allows to broadcast them.
     """
-    good = (labels.where("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
-            .orderBy(F.xxhash64("good_id"), "good_id").limit(max_examples))
-    flagged = docs.join(F.broadcast(good), docs["doc_id"] == good["good_id"], "left")
-    return resample(flagged, F.col("good_id").isNotNull()).drop("good_id")
+    docs, names = set_aside(docs)
+    good = (labels.where("quality = 1").select(F.col("doc_id").alias("_good_id")).distinct()
+            .orderBy(F.xxhash64("_good_id"), "_good_id").limit(max_examples))
+    flagged = docs.join(F.broadcast(good), docs["doc_id"] == good["_good_id"], "left")
+    return resample(flagged, F.col("_good_id").isNotNull()).drop("_good_id").withColumnsRenamed(names)
 
 
 def quality_selection(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.common import read_documents
+from blotter.llm.common import read_documents, set_aside
 from blotter.session import materialize
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -152,6 +152,7 @@ def judge_quality(docs: DataFrame, text_col: str = "text", min_words: int = 50,
     (at least ``min_words`` words, at most ``max_repeat_percent`` of them in
     repeated windows).  A null or empty text fails; equal texts are judged alike.
     """
+    docs, names = set_aside(docs)
     statistics = materialize(text_statistics(docs, text_col), "text-statistics")
     votes = quality_votes()
     counted = (statistics.select(*[vote.alias(name) for name, vote in votes.items()])
@@ -166,7 +167,7 @@ def judge_quality(docs: DataFrame, text_col: str = "text", min_words: int = 50,
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return (statistics.withColumn("base_failed", failed)
             .withColumn("quality", F.element_at(F.lit(table), code + 1))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)).withColumnsRenamed(names))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -217,6 +217,25 @@ def test_shards_are_even_and_complete(spark, odd_texts, tmp_path):
     assert spark.read.parquet(str(tmp_path / "by-curve")).exceptAll(docs).count() == 0
 
 
+def test_columns_named_like_inner_ones_come_back(spark):
+    texts = sentences(60, 40)
+    names = ["_text", "_part", "_rank", "_good_id", "good_id", "_place"]
+    docs = table(spark, texts).withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    labels = spark.createDataFrame([(i, 1) for i in range(20)], "doc_id long, quality int")
+    for result in (importance.resample_by_labels(docs, labels), weak_rules.judge_quality(docs),
+                   curve_shards.assign_shards(docs, ["source", "n_chars"], 3)):
+        rows = result.collect()
+        assert len(rows) == 40 and all(row[name] == f"{name}{row.doc_id}" for row in rows for name in names)
+
+
+def test_text_dimensions_are_cut_by_whole_values(spark):
+    docs = table(spark, ["x"] * 40, sources=["github-python" if i % 2 else "github-java" for i in range(40)])
+    shards = defaultdict(set)
+    for row in curve_shards.assign_shards(docs, ["source"], 2).collect():
+        shards[row.shard].add(row.source)
+    assert list(map(len, shards.values())) == [1, 1]
+
+
 def test_language_on_held_out_texts(spark):
     def texts(letters, seed, count):
         rng = random.Random(seed)
