@@ -25,7 +25,7 @@ RING = 4096
 BLOCK = 1024
 RINGS_AT_ONCE = 16
 
-#: Pivots are fitted on this many vectors at most; every vector is indexed.
+#: Pivots are fitted on about this many vectors; every vector is indexed.
 SAMPLE = 16_384
 MAX_PIVOTS = 256
 
@@ -191,9 +191,9 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int, scale: float, id_c
             row[:len(vector)] = vector
         return filled
 
-    sample = whole.orderBy(F.xxhash64("vec_id"), "vec_id", "vector").limit(SAMPLE).select("vector").toPandas()["vector"]
+    sample = whole.select("vector").sample(min(1.0, SAMPLE / max(count, 1)), seed=0).toPandas()["vector"]
     pivots = np.zeros((1, width))
-    if count:
+    if len(sample):
         pivots = fit_pivots(matrix(sample).astype(np.float64), min(MAX_PIVOTS, 1 + count // RING))
 
     @F.pandas_udf("pivot long, distance double, vector binary")
