@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from blotter.operators.conform import conform_incidents
+from blotter.operators.quality import unknown_city_check
 from blotter.schema import CITY_DIRECTORY, INCIDENTS, OFFENSE_CODES
 
 
@@ -32,3 +33,10 @@ def test_values_match_but_for_case_and_outer_space(spark, tmp_path):
     review = {tuple(row) for row in spark.read.parquet(str(tmp_path / "review")).collect()}
     assert review == {("c", "city", "ıver"), ("c", "crime_type", "Arson"), ("e", "severity", "grave"),
                       ("e", "arrest_made", "maybe")}
+
+
+def test_city_names_fold_fully(spark):
+    raw = spark.createDataFrame([(city,) for city in (" STRASSE", "straße ", "ırma", "N/A")], "city string")
+    directory = spark.createDataFrame([("Straße",), ("Irma",)], "city string")
+    found = {row.city: row.near_match for row in unknown_city_check(raw, directory).collect()}
+    assert found == {" STRASSE": "Straße", "straße ": "Straße", "ırma": None}
