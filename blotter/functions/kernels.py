@@ -159,35 +159,3 @@ def ward_nearest(ids: list[str], sizes: np.ndarray, vectors: np.ndarray,
         if best is not None:
             out.append((gid, best[1], float(best[0][0])))
     return out
-
-
-def ward_merges(members: list[list[str]], sizes: np.ndarray, vectors: np.ndarray) -> list[tuple]:
-    """All Ward merges of groups that fit one task, as (left, right, height, size) rows.
-
-    ``members`` are sorted lists, themselves in the order of their first names, so
-    that the lower of two equally near groups is the one the tie rule of
-    ``ward_nearest`` asks for.  Follows nearest neighbours until two groups are
-    each other's, merges them and goes on from where it came.
-    """
-    members, sizes, vectors = list(members), sizes.copy(), vectors.copy()
-    gone = np.zeros(len(members), dtype=bool)
-    merges, chain = [], []
-    while len(merges) < len(members) - 1:
-        if not chain:
-            chain.append(int(np.argmin(gone)))
-        last = chain[-1]
-        apart = vectors - vectors[last]
-        heights = np.sqrt(2.0 * sizes[last] * sizes / (sizes[last] + sizes)) * np.sqrt((apart * apart).sum(axis=1))
-        heights[gone] = np.inf
-        heights[last] = np.inf
-        near = int(np.argmin(heights))
-        if len(chain) < 2 or chain[-2] != near:
-            chain.append(near)
-            continue
-        del chain[-2:]
-        one, two = sorted((last, near))
-        size = sizes[one] + sizes[two]
-        merges.append((members[one], members[two], float(heights[near]), int(size)))
-        vectors[one] = (vectors[one] * sizes[one] + vectors[two] * sizes[two]) / size
-        members[one], sizes[one], gone[two] = sorted(members[one] + members[two]), size, True
-    return merges

@@ -4,38 +4,40 @@ Ward linkage is reducible, so merging every mutual-nearest-neighbour pair
 in a round yields the same tree as merging one closest pair at a time.
 Each round is a few small Spark steps over the current groups (one row per
 group): parts of the groups meet in pandas tasks that find every group's
-Ward-nearest other group, a self-join on (nearest, id) keeps the mutual
-pairs, and a grouped aggregate forms the merged groups.  No pair of groups
-is ever emitted as a row.  The group table is written to the checkpoint
-folder every round, which keeps each round's plan short; a round's merges
-(a few rows) stay cached on top of it until the merge list is written.
-As soon as the groups left fit one task, it makes the remaining merges.
-Merge heights of Ward never decrease, so the merges sorted by height give the
-sequential merge order.
+Ward-nearest other group, and groups that name each other merge in a grouped
+aggregate.  No pair of groups is ever emitted as a row.  The group table is
+written to the checkpoint folder every round, which keeps each round's plan
+short.
+
+A group goes by its smallest member.  Of two merged groups the one with the
+greater name gives it up, and nothing else ever bears that name again, so it
+also identifies the merge.  Flat groups follow from these links alone: every
+entity points to the group that took its name, and pointer jumping finds where
+the applied merges end.
 """
 
 from __future__ import annotations
 
-import heapq
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import kernels
+from blotter.operators.ranking import rank_rows
 from blotter.session import checkpoint_dir, materialize, single_threaded_workers
 
-# Groups of one side of a nearest-neighbour task, and groups that one task merges to the end.
-PART_GROUPS = 2_000
+# Groups of one side of a nearest-neighbour task.
+PART_GROUPS = 500
 
 
 def entity_vectors(shares: DataFrame, entity: str, dim: str, value: str) -> DataFrame:
     """One row per entity: its value vector over the dimension values in sorted order."""
     ordered = shares.groupBy(entity).agg(
         F.array_sort(F.collect_list(F.struct(F.col(dim).alias("d"), F.col(value).alias("v")))).alias("_cells"))
-    return ordered.select(F.col(entity).alias("id"), F.array(F.col(entity)).alias("members"),
-                          F.lit(1).alias("size"), F.transform("_cells", lambda c: c["v"]).alias("vector"))
+    return ordered.select(F.col(entity).alias("id"), F.transform("_cells", lambda c: c["v"]).alias("vector"))
 
 
 def nearest_groups(groups: DataFrame, parts: int) -> DataFrame:
@@ -66,110 +68,80 @@ def nearest_groups(groups: DataFrame, parts: int) -> DataFrame:
     return found.groupBy("id").agg(first.alias("best")).select("id", "best.nn", "best.height")
 
 
-def merge_rest(groups: pd.DataFrame) -> pd.DataFrame:
-    """The merges of the last groups, which fit one task."""
-    groups = groups.sort_values("id")
-    return pd.DataFrame(kernels.ward_merges(
-        [list(names) for names in groups["members"]], groups["size"].to_numpy(dtype=float),
-        np.vstack(groups["vector"].to_list()).astype(float)), columns=["left", "right", "height", "size"])
+def merge_round(groups: DataFrame, nearest: DataFrame) -> DataFrame:
+    """The groups after all that are each other's nearest have merged; ``left`` is null for the others.
+
+    ``height`` is that of a group's last merge.  ``last`` is the greatest pair of
+    names among its merges at that height: equal heights merge in the order of
+    names, and no merge comes before those that made its parts.
+    """
+    sides = groups.join(nearest.withColumnRenamed("height", "apart"), "id").groupBy(
+        F.least("id", "nn").alias("one"), F.greatest("id", "nn").alias("two")).agg(
+        F.min("apart").alias("apart"), F.array_sort(F.collect_list(F.struct(
+            "id", "members", "size", "vector", "height", "last"))).alias("side"))
+    a, b = F.col("side")[0], F.col("side")[1]
+    size = a["size"] + b["size"]
+    height = F.greatest("apart", a["height"], b["height"])
+    names = F.array("one", "two")
+    merged = F.struct(
+        F.col("one").alias("id"), F.array_sort(F.concat(a["members"], b["members"])).alias("members"),
+        size.alias("size"),
+        F.zip_with(a["vector"], b["vector"], lambda x, y: (x * a["size"] + y * b["size"]) / size).alias("vector"),
+        height.alias("height"),
+        F.array_max(F.array(names, *[F.when(side["height"] == height, side["last"]) for side in (a, b)])).alias("last"),
+        a["members"].alias("left"), b["members"].alias("right"))
+    no_parts = F.lit(None).cast("array<string>")
+    kept = F.struct(*[a[name].alias(name) for name in ("id", "members", "size", "vector", "height", "last")],
+                    no_parts.alias("left"), no_parts.alias("right"))
+    return sides.select(F.when(F.size("side") == 2, merged).otherwise(kept).alias("group")).select("group.*")
 
 
 def ward_linkage(vectors: DataFrame) -> DataFrame:
     """Merge sequence (step, left, right, height, size) of Ward linkage over ``vectors``.
 
-    ``vectors`` has one row per entity: id (its name), members, size, vector.
+    ``vectors`` has one row per entity: id (its name) and vector.  ``left`` and
+    ``right`` list the members of the merged groups.
     """
     spark = vectors.sparkSession
     checkpoint_dir(spark)
     single_threaded_workers(spark)
-    groups = materialize(vectors, "ward-groups")
-    merges = None
-    cached = []
+    groups = materialize(vectors.select(
+        "id", F.array("id").alias("members"), F.lit(1).alias("size"), "vector", F.lit(0.0).alias("height"),
+        F.lit(None).cast("array<string>").alias("last"), *[F.lit(None).cast("array<string>").alias(side)
+                                                           for side in ("left", "right")]), "ward-groups")
+    rounds = [groups]
+    while (n := groups.count()) > 1:
+        groups = materialize(merge_round(groups, nearest_groups(groups, -(-n // PART_GROUPS))), "ward-groups")
+        rounds.append(groups)
+    merges = reduce(DataFrame.unionByName, rounds).where(F.col("left").isNotNull())
+    name = F.col("right")[0].alias("name")
+    steps = rank_rows(merges.select(name, "height", "last", "size"), [F.col("height"), F.col("last"), F.col("size")],
+                      "step").select("name", "step")
+    return merges.select(name, "left", "right", "height", "size").join(steps, "name").select(
+        "step", "left", "right", "height", "size")
+
+
+def group_names(entities: DataFrame, links: DataFrame) -> DataFrame:
+    """(id, name): the smallest member of every entity's group, following ``links`` (id, name) to their ends."""
+    named = materialize(entities.select("id").join(links, "id", "left")
+                        .select("id", F.coalesce("name", "id").alias("name")), "ward-names")
     while True:
-        n = groups.count()
-        if n <= PART_GROUPS:
-            break
-        nn = nearest_groups(groups, -(-n // PART_GROUPS))
-        a = nn.alias("a")
-        b = nn.alias("b")
-        pairs = (a.join(b, (F.col("a.nn") == F.col("b.id")) & (F.col("b.nn") == F.col("a.id")))
-                 .where(F.col("a.id") < F.col("b.id"))
-                 .select(F.col("a.id").alias("left_id"), F.col("b.id").alias("right_id"),
-                         F.col("a.height").alias("height")))
-        g = groups.alias("g")
-        left = pairs.join(g, F.col("left_id") == F.col("g.id")).select(
-            "left_id", "right_id", "height", F.col("g.members").alias("lm"),
-            F.col("g.size").alias("ls"), F.col("g.vector").alias("lv"))
-        both = left.join(groups.alias("h"), F.col("right_id") == F.col("h.id")).select(
-            "left_id", "right_id", "height", "lm", "ls", "lv", F.col("h.members").alias("rm"),
-            F.col("h.size").alias("rs"), F.col("h.vector").alias("rv"))
-        round_merges = both.select(
-            "height",
-            F.col("lm").alias("left"), F.col("rm").alias("right"),
-            (F.col("ls") + F.col("rs")).alias("size"),
-            F.col("left_id"), F.col("right_id"),
-            F.array_sort(F.concat("lm", "rm")).alias("members"),
-            F.zip_with("lv", "rv", lambda x, y: (x * F.col("ls") + y * F.col("rs")) / (F.col("ls") + F.col("rs"))
-                       ).alias("vector"))
-        round_merges = round_merges.cache()
-        cached.append(round_merges)
-        merged_ids = round_merges.select(F.col("left_id").alias("id")).unionByName(
-            round_merges.select(F.col("right_id").alias("id")))
-        kept = groups.join(merged_ids, "id", "left_anti")
-        new_groups = round_merges.select(
-            F.col("left_id").alias("id"), "members", F.col("size").cast("int").alias("size"), "vector")
-        groups = materialize(kept.unionByName(new_groups), "ward-groups")
-        step_rows = round_merges.select("left", "right", "height", F.col("size").cast("int").alias("size"))
-        merges = step_rows if merges is None else merges.unionByName(step_rows)
-    rest = groups.groupBy().applyInPandas(merge_rest, "left array<string>, right array<string>, height double, size int")
-    merges = materialize(rest if merges is None else merges.unionByName(rest), "ward-linkage")
-    for frame in cached:
-        frame.unpersist()
-    steps = [(i + 1, *merge) for i, merge in enumerate(
-        in_merge_order([tuple(row) for row in merges.select("left", "right", "height", "size").collect()]))]
-    return spark.createDataFrame(steps, "step int, left array<string>, right array<string>, height double, size int")
-
-
-def in_merge_order(merges: list[tuple]) -> list[tuple]:
-    """(left, right, height, size) merges as one-at-a-time merging makes them.
-
-    The next merge is the lowest of those whose two parts exist; of equal heights
-    the one with the smallest first members.  One merge per entity but one.
-    """
-    waiting = {tuple(part): merge for merge in merges for part in merge[:2] if len(part) > 1}
-    missing = {id(merge): sum(len(part) > 1 for part in merge[:2]) for merge in merges}
-    ready = [(merge[2], merge[0][0], merge[1][0], i) for i, merge in enumerate(merges) if not missing[id(merge)]]
-    numbers = {id(merge): i for i, merge in enumerate(merges)}
-    heapq.heapify(ready)
-    ordered = []
-    while ready:
-        merge = merges[heapq.heappop(ready)[3]]
-        ordered.append(merge)
-        after = waiting.get(tuple(sorted([*merge[0], *merge[1]])))
-        if after is not None:
-            missing[id(after)] -= 1
-            if not missing[id(after)]:
-                heapq.heappush(ready, (after[2], after[0][0], after[1][0], numbers[id(after)]))
-    return ordered
-
-
-def cut(linkage: DataFrame, entities: DataFrame, applied) -> DataFrame:
-    """Groups formed by the merges selected by ``applied``; one row per entity.
-
-    Merges are nested, so an entity's group is the members of the last
-    applied merge that contains it, or the entity alone.
-    """
-    used = linkage.where(applied).select("step", F.array_sort(F.concat("left", "right")).alias("members"))
-    per_entity = used.select("step", "members", F.explode("members").alias("id")).groupBy("id").agg(
-        F.max(F.struct("step", "members"))["members"].alias("members"))
-    groups = (entities.select("id").join(per_entity, "id", "left")
-              .withColumn("members", F.coalesce("members", F.array(F.col("id")))))
-    distinct = groups.select("members").distinct().select(
-        "members", F.size("members").alias("group_size"), F.col("members")[0].alias("first"))
-    numbered = distinct.withColumn(
-        "cluster", (F.row_number().over(Window.orderBy(F.desc("group_size"), F.asc("first"))) - 1).cast("int"))
-    return groups.join(numbered, "members").select(F.col("id").alias("city"), "cluster",
-                                                   F.col("group_size").cast("int").alias("group_size"))
+        ahead = named.select(F.col("id").alias("name"), F.col("name").alias("next"))
+        jumped = materialize(named.join(ahead, "name").select("id", F.col("next").alias("name"),
+                                                              (F.col("next") != F.col("name")).alias("moved")), "ward-names")
+        if jumped.where("moved").isEmpty():
+            return jumped.select("id", "name")
+        named = jumped.select("id", "name")
+
+
+def cut(linkage: DataFrame, entities: DataFrame, applied: Column) -> DataFrame:
+    """Groups formed by the merges selected by ``applied``; one row per entity."""
+    links = linkage.where(applied).select(F.col("right")[0].alias("id"), F.col("left")[0].alias("name"))
+    named = group_names(entities, links)
+    sizes = named.groupBy("name").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
+    numbered = rank_rows(sizes, [F.desc("group_size"), F.asc("name")], "place")
+    return named.join(numbered, "name").select(F.col("id").alias("city"), (F.col("place") - 1).alias("cluster"),
+                                               "group_size")
 
 
 def cut_into(linkage: DataFrame, entities: DataFrame, n_groups: int) -> DataFrame:

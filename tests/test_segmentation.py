@@ -96,8 +96,8 @@ def naive_ward(vectors: dict[str, np.ndarray]):
 def test_ward_linkage_matches_naive_merging(spark):
     rng = np.random.default_rng(3)
     vectors = {f"city-{i:02d}": rng.random(4) for i in range(14)}
-    rows = [(name, [name], 1, [float(v) for v in vec]) for name, vec in vectors.items()]
-    frame = spark.createDataFrame(rows, "id string, members array<string>, size int, vector array<double>")
+    rows = [(name, [float(v) for v in vec]) for name, vec in vectors.items()]
+    frame = spark.createDataFrame(rows, "id string, vector array<double>")
     got = ward.ward_linkage(frame).orderBy("step").toPandas()
     assert got["step"].tolist() == list(range(1, len(vectors)))
     assert np.allclose(got["height"].to_numpy(), naive_ward(vectors), rtol=1e-9)
@@ -107,8 +107,8 @@ def test_ward_linkage_matches_naive_merging(spark):
 def test_ward_cut_gives_requested_groups(spark):
     rng = np.random.default_rng(5)
     vectors = {f"c{i}": rng.random(3) for i in range(9)}
-    rows = [(name, [name], 1, [float(v) for v in vec]) for name, vec in vectors.items()]
-    frame = spark.createDataFrame(rows, "id string, members array<string>, size int, vector array<double>")
+    rows = [(name, [float(v) for v in vec]) for name, vec in vectors.items()]
+    frame = spark.createDataFrame(rows, "id string, vector array<double>")
     cut = ward.cut_into(ward.ward_linkage(frame), frame, 3).toPandas()
     assert sorted(cut["city"]) == sorted(vectors)
     assert cut["cluster"].nunique() == 3

@@ -31,8 +31,8 @@ def one_at_a_time(vectors):
 ])
 def test_merge_order_with_ties(spark, monkeypatch, vectors, part_groups):
     monkeypatch.setattr(ward, "PART_GROUPS", part_groups)
-    frame = spark.createDataFrame([(name, [name], 1, [float(x) for x in vector]) for name, vector in vectors.items()],
-                                  "id string, members array<string>, size int, vector array<double>")
+    frame = spark.createDataFrame([(name, [float(x) for x in vector]) for name, vector in vectors.items()],
+                                  "id string, vector array<double>")
     found = sorted(ward.ward_linkage(frame).collect(), key=lambda row: row.step)
     assert [row.step for row in found] == list(range(1, len(vectors)))
     assert [(row.left, row.right, row["size"]) for row in found] == one_at_a_time(vectors)
@@ -40,6 +40,21 @@ def test_merge_order_with_ties(spark, monkeypatch, vectors, part_groups):
 
 @pytest.mark.parametrize("names", [[], ["a"]])
 def test_nothing_to_merge(spark, names):
-    frame = spark.createDataFrame([(name, [name], 1, [0.5]) for name in names],
-                                  "id string, members array<string>, size int, vector array<double>")
+    frame = spark.createDataFrame([(name, [0.5]) for name in names], "id string, vector array<double>")
     assert ward.ward_linkage(frame).count() == 0
+
+
+@pytest.mark.parametrize("fraction", [0.0, 0.3, 0.6, 1.1])
+def test_cut_by_height(spark, fraction):
+    vectors = {name: [float(x)] for name, x in zip("hgfedcba", [0, 1, 2, 10, 11, 30, 31, 32])}
+    frame = spark.createDataFrame(list(vectors.items()), "id string, vector array<double>")
+    linkage = ward.ward_linkage(frame)
+    merges = sorted(linkage.collect(), key=lambda row: row.step)
+    groups = {name: [name] for name in vectors}
+    for merge in merges:
+        if merge.height < fraction * merges[-1].height:
+            groups |= dict.fromkeys(merge.left + merge.right, sorted(merge.left + merge.right))
+    ranked = sorted({tuple(group) for group in groups.values()}, key=lambda group: (-len(group), group))
+    expected = {name: (ranked.index(tuple(group)), len(group), len(ranked)) for name, group in groups.items()}
+    found = ward.cut_at_fraction(linkage, frame, fraction).collect()
+    assert {row.city: (row.cluster, row.group_size, row.groups) for row in found} == expected
