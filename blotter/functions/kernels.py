@@ -159,3 +159,44 @@ def ward_nearest(ids: list[str], sizes: np.ndarray, vectors: np.ndarray,
         if best is not None:
             out.append((gid, best[1], float(best[0][0])))
     return out
+
+
+def poisson_trends(counts: np.ndarray, times: np.ndarray, season: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Level and slope of every row of ``counts`` that maximise its Poisson likelihood.
+
+    The expected value at time t is exp(level + slope * t + season[t]).  Newton steps
+    for all rows at once, kept short enough not to overshoot the exponential.
+    Each row needs counts above 0 at two times or more.
+    """
+    level = np.log(counts.sum(axis=1) / np.exp(season).sum())
+    slope = np.zeros(len(counts))
+    for _ in range(200):
+        expected = np.exp(level[:, None] + slope[:, None] * times + season)
+        rest = counts - expected
+        g0, g1 = rest.sum(axis=1), rest @ times
+        h00, h01, h11 = expected.sum(axis=1), expected @ times, expected @ (times * times)
+        det = h00 * h11 - h01 * h01
+        up, turn = (h11 * g0 - h01 * g1) / det, (h00 * g1 - h01 * g0) / det
+        length = np.abs(up) + np.abs(turn)
+        short = np.minimum(1.0, 2.0 / np.maximum(length, 1e-300))
+        level, slope = level + short * up, slope + short * turn
+        if length.max(initial=0.0) < 1e-10:
+            break
+    return level, slope
+
+
+def season_equations(counts: np.ndarray, times: np.ndarray, month: np.ndarray, season: np.ndarray) -> list[tuple]:
+    """The rows' part of the Newton equations for 12 shared month effects, as (row, column, value).
+
+    Column 12 is the gradient.  Levels and slopes follow the month effects, which takes
+    their share out of the matrix.
+    """
+    level, slope = poisson_trends(counts, times, season[month])
+    expected = np.exp(level[:, None] + slope[:, None] * times + season[month])
+    in_month = np.eye(12)[month]
+    h00, h01, h11 = expected.sum(axis=1), expected @ times, expected @ (times * times)
+    det = h00 * h11 - h01 * h01
+    b0, b1 = expected @ in_month, (expected * times) @ in_month
+    own = (b0.T * (h11 / det)) @ b0 - (b0.T * (h01 / det)) @ b1 - (b1.T * (h01 / det)) @ b0 + (b1.T * (h00 / det)) @ b1
+    matrix = np.column_stack([np.diag(b0.sum(axis=0)) - own, (counts - expected).sum(axis=0) @ in_month])
+    return [(i, j, float(matrix[i, j])) for i in range(12) for j in range(13)]

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators import (approx, conform, counts, crosstab, features, kmeans, kpis, lookups, patterns, quality,
-                               segments, silhouette, sweep, upsert, ward)
+from blotter.operators import (approx, conform, counts, crosstab, features, forecast, kmeans, kpis, lookups, outcomes,
+                               patterns, peers, quality, release, scoring, segments, silhouette, sweep, upsert, ward)
 from blotter.operators.enrich import enrich
 from blotter.plans import ingest, report
 from blotter.session import materialize, output_dir
@@ -197,6 +197,24 @@ def conform_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "offense_codes"), output_dir(spark, "conformed", feed.run_key(tables_dir)))
 
 
+def public_incident_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the incidents that may be published as CSV; returns them read back."""
+    return write_table(release.public_incidents(conform_incidents(spark, tables_dir)),
+                       output_dir(spark, "public_release", feed.run_key(tables_dir)), fmt="csv")
+
+
+def city_peer_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peers.city_peer_benchmark(conform_incidents(spark, tables_dir), read_table(spark, tables_dir, "city_directory"))
+
+
+def city_month_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.city_month_forecast(conform_incidents(spark, tables_dir))
+
+
+def time_to_arrest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outcomes.time_to_arrest(read_feed(spark, tables_dir), read_incidents(spark, tables_dir))
+
+
 def _feed_source(tables_dir: str) -> str:
     return table_path(tables_dir, "incident_feed")
 
@@ -317,6 +335,14 @@ def pca_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.pca_centroids(labelled, _pca_model(rows))
 
 
+def score_feed_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fits the segments and stores them as a model; returns the feed's reports placed by the stored model."""
+    labelled, _, rows, _ = _segmented(spark, tables_dir)
+    path = output_dir(spark, "segment_model", feed.run_key(tables_dir))
+    scoring.store_model(rows, labelled, path)
+    return scoring.place_in_segments(scoring.feed_features(read_feed(spark, tables_dir)), *scoring.load_model(spark, path))
+
+
 def _city_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     shares = crosstab.city_type_shares(enriched_incidents(spark, tables_dir))
     return ward.entity_vectors(shares, "city", "crime_type", "share")
