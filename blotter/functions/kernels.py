@@ -161,6 +161,46 @@ def ward_nearest(ids: list[str], sizes: np.ndarray, vectors: np.ndarray,
     return out
 
 
+def ward_merges(groups: list[dict]) -> list[dict]:
+    """All Ward merges of groups that fit one task.
+
+    ``groups`` come in the order of their ids, so that the first of two equally near
+    groups is the one the tie rule of ``ward_nearest`` asks for.  Follows nearest
+    neighbours until two groups are each other's, merges them and goes on from
+    where it came.
+    """
+    groups = list(groups)
+    sizes = np.array([group["size"] for group in groups], dtype=float)
+    vectors = np.array([group["vector"] for group in groups], dtype=float)
+    gone = np.zeros(len(groups), dtype=bool)
+    merges, chain = [], []
+    while len(merges) < len(groups) - 1:
+        if not chain:
+            chain.append(int(np.argmin(gone)))
+        at = chain[-1]
+        apart = vectors - vectors[at]
+        heights = np.sqrt(2.0 * sizes[at] * sizes / (sizes[at] + sizes)) * np.sqrt((apart * apart).sum(axis=1))
+        heights[gone] = np.inf
+        heights[at] = np.inf
+        near = int(np.argmin(heights))
+        if len(chain) < 2 or chain[-2] != near:
+            chain.append(near)
+            continue
+        del chain[-2:]
+        one, two = sorted((at, near))
+        a, b = groups[one], groups[two]
+        height = max(float(heights[near]), a["height"], b["height"])
+        names = [[a["id"], b["id"]]] + [list(side["last"]) for side in (a, b)
+                                        if side["last"] is not None and side["height"] == height]
+        groups[one] = {"id": a["id"], "members": sorted([*a["members"], *b["members"]]), "size": a["size"] + b["size"],
+                       "height": height, "last": max(names), "left": a["members"], "right": b["members"]}
+        merges.append(groups[one])
+        vectors[one] = (vectors[one] * sizes[one] + vectors[two] * sizes[two]) / (sizes[one] + sizes[two])
+        sizes[one] += sizes[two]
+        gone[two] = True
+    return merges
+
+
 def poisson_trends(counts: np.ndarray, times: np.ndarray, season: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Level and slope of every row of ``counts`` that maximise its Poisson likelihood.
 

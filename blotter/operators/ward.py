@@ -7,7 +7,8 @@ group): parts of the groups meet in pandas tasks that find every group's
 Ward-nearest other group, and groups that name each other merge in a grouped
 aggregate.  No pair of groups is ever emitted as a row.  The group table is
 written to the checkpoint folder every round, which keeps each round's plan
-short.
+short.  The last few groups are merged by one task, whose work is bounded: rounds
+over them would cost more to start than to run.
 
 A group goes by its smallest member.  Of two merged groups the one with the
 greater name gives it up, and nothing else ever bears that name again, so it
@@ -31,6 +32,10 @@ from blotter.session import checkpoint_dir, materialize, single_threaded_workers
 
 # Groups of one side of a nearest-neighbour task.
 PART_GROUPS = 500
+# Groups that one task merges to the end.
+LAST_GROUPS = 64
+
+MERGES = "left array<string>, right array<string>, size int, height double, last array<string>"
 
 
 def entity_vectors(shares: DataFrame, entity: str, dim: str, value: str) -> DataFrame:
@@ -96,6 +101,12 @@ def merge_round(groups: DataFrame, nearest: DataFrame) -> DataFrame:
     return sides.select(F.when(F.size("side") == 2, merged).otherwise(kept).alias("group")).select("group.*")
 
 
+def merge_last(groups: pd.DataFrame) -> pd.DataFrame:
+    """The merges of the last groups."""
+    merges = kernels.ward_merges(groups.sort_values("id").to_dict("records"))
+    return pd.DataFrame(merges, columns=["left", "right", "size", "height", "last"])
+
+
 def ward_linkage(vectors: DataFrame) -> DataFrame:
     """Merge sequence (step, left, right, height, size) of Ward linkage over ``vectors``.
 
@@ -109,11 +120,12 @@ def ward_linkage(vectors: DataFrame) -> DataFrame:
         "id", F.array("id").alias("members"), F.lit(1).alias("size"), "vector", F.lit(0.0).alias("height"),
         F.lit(None).cast("array<string>").alias("last"), *[F.lit(None).cast("array<string>").alias(side)
                                                            for side in ("left", "right")]), "ward-groups")
-    rounds = [groups]
-    while (n := groups.count()) > 1:
+    rounds = []
+    while (n := groups.count()) > LAST_GROUPS:
         groups = materialize(merge_round(groups, nearest_groups(groups, -(-n // PART_GROUPS))), "ward-groups")
-        rounds.append(groups)
-    merges = reduce(DataFrame.unionByName, rounds).where(F.col("left").isNotNull())
+        rounds.append(groups.where(F.col("left").isNotNull()).select("left", "right", "size", "height", "last"))
+    last = groups.drop("left", "right").groupBy().applyInPandas(merge_last, MERGES)
+    merges = materialize(reduce(DataFrame.unionByName, [*rounds, last]), "ward-merges")
     name = F.col("right")[0].alias("name")
     steps = rank_rows(merges.select(name, "height", "last", "size"), [F.col("height"), F.col("last"), F.col("size")],
                       "step").select("name", "step")

@@ -24,13 +24,14 @@ def one_at_a_time(vectors):
     return merges
 
 
-@pytest.mark.parametrize("part_groups", [1, 3, 100])
+@pytest.mark.parametrize("part_groups, last_groups", [(3, 1), (100, 4), (100, 100)])
 @pytest.mark.parametrize("vectors", [
     {"d": [0, 1], "a": [0, 1], "c": [1, 0], "b": [1, 0], "e": [1, 0], "f": [3, 4], "g": [9, 9], "h": [9, 9]},
     {"b": [0.75, 0.25], "a": [0.25, 0.75], "c": [0.75, 0.25], "d": [0.25, 0.75], "e": [0.5, 0.5]},
 ])
-def test_merge_order_with_ties(spark, monkeypatch, vectors, part_groups):
+def test_merge_order_with_ties(spark, monkeypatch, vectors, part_groups, last_groups):
     monkeypatch.setattr(ward, "PART_GROUPS", part_groups)
+    monkeypatch.setattr(ward, "LAST_GROUPS", last_groups)
     frame = spark.createDataFrame([(name, [float(x) for x in vector]) for name, vector in vectors.items()],
                                   "id string, vector array<double>")
     found = sorted(ward.ward_linkage(frame).collect(), key=lambda row: row.step)
