@@ -177,9 +177,9 @@ def approx_distinct_locations(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def ingest_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes accepted rows (partitioned by year) and the quarantine; returns accepted rows."""
-    accepted, _ = ingest.ingest(read_incidents(spark, tables_dir), output_dir(spark, "ingest", feed.run_key(tables_dir)))
-    return accepted
+    """Writes accepted and rejected rows, partitioned by outcome and year; returns the accepted ones."""
+    return ingest.ingest(read_incidents(spark, tables_dir),
+                         output_dir(spark, "ingest", feed.run_key(tables_dir))).accepted
 
 
 def upsert_incident_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ the Parquet reader.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import calendar
@@ -27,17 +27,10 @@ ENRICHED_COLUMNS = INCIDENT_COLUMNS + [
 ]
 
 
-def clean_tokens(raw: DataFrame) -> DataFrame:
-    """Raw incident columns with null tokens turned into nulls."""
-    return raw.select([
-        null_token_to_null(c).alias(c) if c in TEXT_COLUMNS else F.col(c)
-        for c in INCIDENT_COLUMNS
-    ])
-
-
-def enrich(raw: DataFrame) -> DataFrame:
-    """Every raw incident row with its parsed and derived fields."""
-    clean = clean_tokens(raw)
+def enrich(raw: DataFrame, *kept: Column) -> DataFrame:
+    """Every raw incident row with its parsed and derived fields, and the ``kept`` columns of the row as stored."""
+    clean = raw.select(*[null_token_to_null(c).alias(c) if c in TEXT_COLUMNS else F.col(c) for c in INCIDENT_COLUMNS],
+                       *([F.struct(*kept).alias("_kept")] if kept else []))
     date = calendar.parse_date(F.col("date_str"))
     hour = calendar.parse_hour(F.col("time_str"))
     minute = calendar.parse_minute(F.col("time_str"))
@@ -56,6 +49,7 @@ def enrich(raw: DataFrame) -> DataFrame:
         calendar.time_block(F.col("hour")).alias("time_block"),
         F.coalesce(F.col("arrest_made") == "Arrest Made", F.lit(False)).cast("int").alias("arrest_flag"),
         F.when(sev == "Low", 1).when(sev == "Medium", 2).when(sev == "High", 3).alias("severity_ord"),
+        *(["_kept.*"] if kept else []),
     )
 
 

@@ -90,14 +90,16 @@ def repeat_incident_series(enriched: DataFrame) -> DataFrame:
     place = ["city", "location", "crime_type"]
     reports = (enriched.dropna(subset=["crime_id", "date", *place])
                .groupBy(*place, "date", "crime_id").agg(F.max("arrest_flag").alias("arrested")))
+    # Series are told apart by their dates, of which no address has many, however many its reports.
     by_date = Window.partitionBy(*place).orderBy("date")
     starts = F.coalesce(F.date_diff("date", F.lag("date").over(by_date)) > SERIES_GAP_DAYS, F.lit(False))
-    numbered = (reports.withColumn("_starts", starts.cast("int"))
-                .withColumn("_series", F.sum("_starts").over(by_date)))
-    return (numbered.groupBy(*place, "_series").agg(
-        F.min("date").alias("series_start"), F.max("date").alias("series_end"),
-        F.count_distinct("crime_id").alias("incidents"),
-        F.count_distinct(F.when(F.col("arrested") == 1, F.col("crime_id"))).alias("arrests"))
+    dates = (enriched.dropna(subset=["crime_id", "date", *place]).select(*place, "date").distinct()
+             .withColumn("_starts", starts.cast("int")).withColumn("_series", F.sum("_starts").over(by_date)))
+    per_report = (reports.join(dates, [*place, "date"]).groupBy(*place, "_series", "crime_id").agg(
+        F.min("date").alias("first"), F.max("date").alias("last"), F.max("arrested").alias("arrested")))
+    return (per_report.groupBy(*place, "_series").agg(
+        F.min("first").alias("series_start"), F.max("last").alias("series_end"),
+        F.count(F.lit(1)).alias("incidents"), F.sum("arrested").alias("arrests"))
         .where("incidents >= 2").drop("_series"))
 
 

@@ -9,13 +9,13 @@ partial aggregate instead of landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import calendar
 from blotter.functions.domains import SEVERITY_LEVELS
 from blotter.functions.text import NULL_TOKENS, is_missing, null_token_to_null, with_folded
-from blotter.operators.enrich import TEXT_COLUMNS, clean_tokens, enrich
+from blotter.operators.enrich import TEXT_COLUMNS
 from blotter.operators.lookups import sized_broadcast
 from blotter.schema import INCIDENT_COLUMNS
 
@@ -25,8 +25,8 @@ REJECT_REASONS = ["missing_crime_id", "bad_date", "bad_time"]
 
 def duplicate_incidents(raw: DataFrame) -> DataFrame:
     """Report ids on two or more rows: copies and distinct versions (nulls equal)."""
-    # Rows dealt out by id serve both aggregates.
-    per_version = (raw.where(F.col("crime_id").isNotNull()).repartition("crime_id")
+    # Equal rows are counted first, so an id that many rows share doesn't make a large task.
+    per_version = (raw.where(F.col("crime_id").isNotNull())
                    .groupBy(*INCIDENT_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
     return (per_version.groupBy("crime_id")
             .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"))
@@ -124,20 +124,17 @@ SELECT c.city, c.incidents,
 FROM c WHERE c.city NOT IN (SELECT city FROM city_directory)"""
 
 
-def rejection_reasons(raw: DataFrame):
-    """Array of the checks a raw row fails, in the order of ``REJECT_REASONS``."""
-    crime_id = null_token_to_null("crime_id")
-    date = calendar.parse_date(null_token_to_null("date_str"))
-    hour = calendar.parse_hour(null_token_to_null("time_str"))
-    return F.array_compact(F.array(
-        F.when(crime_id.isNull(), F.lit("missing_crime_id")),
-        F.when(date.isNull(), F.lit("bad_date")),
-        F.when(hour.isNull(), F.lit("bad_time"))))
+def failed_checks(crime_id: Column, date: Column, hour: Column) -> Column:
+    """Array of the checks that a row with these parsed fields fails, in the order of ``REJECT_REASONS``."""
+    return F.array_compact(F.array(*[
+        F.when(field.isNull(), F.lit(reason)) for field, reason in zip((crime_id, date, hour), REJECT_REASONS)]))
 
 
 def quarantine_incidents(raw: DataFrame) -> DataFrame:
     """Raw rows (as stored) that fail validation, with the reasons."""
-    return (raw.select(*INCIDENT_COLUMNS, rejection_reasons(raw).alias("reasons"))
+    reasons = failed_checks(null_token_to_null("crime_id"), calendar.parse_date(null_token_to_null("date_str")),
+                            calendar.parse_hour(null_token_to_null("time_str")))
+    return (raw.select(*INCIDENT_COLUMNS, reasons.alias("reasons"))
             .where(F.size("reasons") > 0))
 
 
@@ -152,12 +149,5 @@ SELECT {', '.join(INCIDENT_COLUMNS)},
 FROM r WHERE no_id OR no_date OR no_hour"""
 
 
-def accepted_incidents(raw: DataFrame) -> DataFrame:
-    """Enriched rows that pass validation (crime_id, date and hour present), without date_str."""
-    enriched = enrich(raw)
-    ok = F.col("crime_id").isNotNull() & F.col("date").isNotNull() & F.col("hour").isNotNull()
-    return enriched.where(ok).drop("date_str")
-
-
 __all__ = ["duplicate_incidents", "incident_column_profile", "unknown_city_check",
-           "quarantine_incidents", "accepted_incidents", "clean_tokens", "REJECT_REASONS"]
+           "quarantine_incidents", "failed_checks", "REJECT_REASONS"]

@@ -1,33 +1,43 @@
-"""Validated ingest of raw incidents into a year-partitioned table plus a quarantine.
+"""Validated ingest of raw incidents into one stored table of accepted and rejected rows.
 
-Accepted rows (crime_id, date and hour present) are enriched and written
-partitioned by year, so later jobs that filter on years prune partitions;
-rejected rows are written as stored, with the reasons.  Both writes
-overwrite their target completely, so a rerun replaces the data instead of
-appending to it.
+Every raw row is parsed once and written once.  The table is partitioned by outcome
+and year: later jobs that filter on years prune partitions, and the rejected rows,
+kept as stored with the reasons, are the quarantine.  A rerun replaces the whole table.
 """
 
 from __future__ import annotations
 
-import posixpath
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-
-from blotter.operators.quality import accepted_incidents, quarantine_incidents
-
-
-def ingest(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write accepted and quarantined rows under ``out_dir``; return both tables read back."""
-    spark = raw.sparkSession
-    accepted = accepted_incidents(raw)
-    rejected = quarantine_incidents(raw)
-    accepted_path = posixpath.join(out_dir, "incidents")
-    rejected_path = posixpath.join(out_dir, "quarantine")
-    (accepted.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("year").parquet(accepted_path))
-    rejected.write.mode("overwrite").parquet(rejected_path)
-    accepted_schema = T.StructType([f for f in accepted.schema.fields])
-    back = spark.read.schema(accepted_schema).parquet(accepted_path).select(*accepted.columns)
-    quarantine = spark.read.schema(rejected.schema).parquet(rejected_path)
-    return back, quarantine
+from pyspark.sql import functions as F
+
+from blotter.operators.enrich import ENRICHED_COLUMNS, enrich
+from blotter.operators.quality import failed_checks
+from blotter.schema import INCIDENT_COLUMNS
+
+
+class Ingested(NamedTuple):
+    """Views of the stored table."""
+    enriched: DataFrame
+    accepted: DataFrame
+    quarantine: DataFrame
+
+
+def ingest(raw: DataFrame, path: str) -> Ingested:
+    """Write the rows of ``raw``, enriched and marked by outcome, to ``path``.
+
+    A row is accepted if it has a crime_id, a date and an hour.
+    """
+    reasons = failed_checks(F.col("crime_id"), F.col("date"), F.col("hour"))
+    rejected = F.size("reasons") > 0
+    rows = enrich(raw, F.struct(*INCIDENT_COLUMNS).alias("as_stored")).withColumn("reasons", reasons).withColumns({
+        "as_stored": F.when(rejected, F.col("as_stored")),
+        "outcome": F.when(rejected, "rejected").otherwise("accepted")})
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("outcome", "year").parquet(path))
+    stored = raw.sparkSession.read.schema(rows.schema).parquet(path)
+    accepted = stored.where("outcome = 'accepted'")
+    return Ingested(stored.select(*ENRICHED_COLUMNS),
+                    accepted.select(*[name for name in ENRICHED_COLUMNS if name != "date_str"]),
+                    stored.where("outcome = 'rejected'").select("as_stored.*", "reasons"))

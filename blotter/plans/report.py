@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from blotter.operators import counts, crosstab, features, kpis, segments, sweep, ward
 from blotter.operators.enrich import enrich, with_enriched
-from blotter.operators.quality import quarantine_incidents
 from blotter.operators.upsert import UPSERT_INCIDENT_FEED_SQL
+from blotter.plans.ingest import ingest
 from blotter.session import materialize
 from blotter.sources.sinks import write_summaries, write_table
 
@@ -269,19 +269,11 @@ def segmentation_report(enriched: DataFrame, run_dir: str) -> DataFrame:
 def incident_report(raw: DataFrame, run_dir: str) -> DataFrame:
     """The whole report into ``run_dir``; returns the catalog of summary tables written.
 
-    The raw rows are enriched once, and the result is written partitioned by year (accepted rows as the incident
-    table, failing raw rows with their reasons as the quarantine) before any
-    summary is computed from the written copy.
+    The raw rows are enriched and written once, partitioned by outcome and year; every
+    summary reads the written copy.
     """
     spark = raw.sparkSession
-    enriched_path = posixpath.join(run_dir, "enriched_incidents")
-    parsed = enrich(raw)
-    parsed.write.mode("errorifexists").partitionBy("year").parquet(enriched_path)
-    enriched = spark.read.schema(parsed.schema).parquet(enriched_path).select(*parsed.columns)
-    valid = F.col("crime_id").isNotNull() & F.col("date").isNotNull() & F.col("hour").isNotNull()
-    (enriched.where(valid).drop("date_str").write.mode("errorifexists")
-     .partitionBy("year").parquet(posixpath.join(run_dir, "incidents")))
-    quarantine_incidents(raw).write.mode("errorifexists").parquet(posixpath.join(run_dir, "quarantine"))
+    enriched = ingest(raw, posixpath.join(run_dir, "incidents")).enriched
 
     summaries = {name: BUILDERS[name](enriched) for name in BUILDERS}
     seg_tables, _ = segmentation_tables(enriched)

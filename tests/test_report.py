@@ -28,6 +28,4 @@ def test_incident_report_catalog(spark, data_root, tmp_path):
             want = report.BUILDERS[row.table_name](enriched)
             # Sums of doubles may differ in the last bits with the order of addition.
             assert same_frames(back.select(*want.columns).toPandas(), want.toPandas())
-    accepted = spark.read.parquet(posixpath.join(run_dir, "incidents"))
-    quarantine = spark.read.parquet(posixpath.join(run_dir, "quarantine"))
-    assert accepted.count() + quarantine.count() == raw.count()
+    assert spark.read.parquet(posixpath.join(run_dir, "incidents")).count() == raw.count()
