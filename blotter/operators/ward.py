@@ -33,7 +33,7 @@ from blotter.session import checkpoint_dir, materialize, single_threaded_workers
 # Groups of one side of a nearest-neighbour task.
 PART_GROUPS = 500
 # Groups that one task merges to the end.
-LAST_GROUPS = 64
+LAST_GROUPS = 100
 
 MERGES = "left array<string>, right array<string>, size int, height double, last array<string>"
 
