@@ -94,6 +94,19 @@ def test_running_totals_follow_revisions(spark, tmp_path):
                     "Most common crime type": "Fraud (2)", "Most recent incident": "Theft @  (x) on 2025-03-03 00:00"}
 
 
+def test_changes_of_a_batch_name_the_versions_they_replace(spark, tmp_path):
+    day = datetime(2025, 3, 1)
+    out = str(tmp_path)
+    batches = [[message(1, "CR-1", day, day), message(2, "CR-1", day, day + timedelta(days=3), city="B")],
+               [message(3, "CR-1", day, day + timedelta(days=1), city="C"), message(4, "CR-2", day, day)],
+               [message(5, "CR-1", day, day + timedelta(days=4), city="D")]]
+    expected = [{("CR-1", 1, "B")}, {("CR-2", 1, "A")}, {("CR-1", -1, "B"), ("CR-1", 1, "D")}]
+    for number, (batch, changed) in enumerate(zip(batches, expected)):
+        changes = feed.report_changes(spark.createDataFrame(batch, INCIDENT_FEED), number, out)
+        assert {(row.crime_id, row.sign, row.city) for row in changes.collect()} == changed
+        feed.apply_revisions(changes, number, out)
+
+
 def test_a_replayed_batch_changes_no_total(spark, tmp_path):
     out = str(tmp_path)
     changes = spark.createDataFrame(
