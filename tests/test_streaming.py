@@ -107,6 +107,15 @@ def test_changes_of_a_batch_name_the_versions_they_replace(spark, tmp_path):
         feed.apply_revisions(changes, number, out)
 
 
+def test_live_kpis_need_no_call_or_state_per_report(spark, tmp_path):
+    day = datetime(2025, 3, 1)
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame([message(1, "CR-1", day, day)], INCIDENT_FEED).write.parquet(landing)
+    assert dict(map(tuple, feed.live_kpis_stream(spark, landing).collect()))["Total incidents (all years)"] == "1"
+    checkpoint = feed._paths(spark, "live_kpis", landing)[1]
+    assert os.path.isdir(os.path.join(checkpoint, "commits")) and not os.path.exists(os.path.join(checkpoint, "state"))
+
+
 def test_a_replayed_batch_changes_no_total(spark, tmp_path):
     out = str(tmp_path)
     changes = spark.createDataFrame(
