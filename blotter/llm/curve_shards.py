@@ -20,9 +20,6 @@ from blotter.session import materialize
 #: Each dimension has 2**BITS ranges.
 BITS = 4
 
-#: The ranges of text columns are cut from about this many rows; numbers take all rows into account.
-SAMPLE = 10_000
-
 ID_BYTES = 8
 
 
@@ -59,24 +56,34 @@ def hilbert_positions(dimensions: int, bits: int = BITS) -> list[int]:
     return positions
 
 
-def text_cuts(docs: DataFrame, name: str, rows: int) -> list[str]:
-    """Values that cut a string column into ranges, from a sample of its ``rows``, as whole strings."""
-    column = F.col(f"`{name}`").alias("value")
-    sample = docs.select(column).sample(min(1.0, SAMPLE / max(rows, 1)), seed=0).where("value IS NOT NULL").collect()
-    values = sorted((row["value"] for row in sample), key=str.encode)
-    return [values[len(values) * k >> BITS] for k in range(1, 1 << BITS)] if values else []
+def text_cuts(docs: DataFrame, name: str) -> list[str]:
+    """Values that cut a string column into ranges of about equally many rows, as whole strings.
+
+    All rows count.  Distinct values are sorted over all partitions, so there may be any number.
+    """
+    counts = docs.groupBy(F.col(f"`{name}`").alias("value")).agg(F.count(F.lit(1)).alias("n")).where("value IS NOT NULL")
+    placed = materialize(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "value-counts")
+    parts = placed.groupBy("part").agg(F.sum("n").alias("rows"))
+    total = parts.agg(F.sum("rows")).first()[0]
+    if total is None:
+        return []
+    starts = parts.select("part", (F.sum("rows").over(Window.orderBy("part")) - F.col("rows")).alias("start"))
+    end = F.col("start") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    limits = F.array(*[F.lit(total * k >> BITS) for k in range(1, 1 << BITS)])
+    held = F.exists(limits, lambda rank: (rank >= F.col("end") - F.col("n")) & (rank < F.col("end")))
+    return [row["value"] for row in placed.join(starts, "part").withColumn("end", end).where(held).collect()]
 
 
 def curve_position(docs: DataFrame, dimensions: list[str]) -> Column:
     """Column expression of a row's place on the curve; null values come before all others."""
     shares, kinds = [k / (1 << BITS) for k in range(1, 1 << BITS)], dict(docs.dtypes)
     numbers = {name: F.col(f"`{name}`").cast("double") for name in dimensions if kinds[name] != "string"}
-    found = docs.agg(F.count(F.lit(1)), *[F.percentile_approx(value, shares) for value in numbers.values()]).first()
-    cuts = dict(zip(numbers, found[1:]))
+    quantiles = [F.percentile_approx(value, shares) for value in numbers.values()]
+    cuts = dict(zip(numbers, docs.agg(*quantiles).first())) if quantiles else {}
     cell = F.lit(0)
     for name in dimensions:
         value = numbers.get(name, F.col(f"`{name}`"))
-        limits = cuts[name] if name in cuts else text_cuts(docs, name, found[0])
+        limits = cuts[name] if name in cuts else text_cuts(docs, name)
         above = [F.when(value >= limit, 1).otherwise(0) for limit in set(limits or [])]
         cell = cell * (1 << BITS) + sum(above, F.lit(0))
     return F.element_at(F.lit(hilbert_positions(len(dimensions))), (cell + 1).cast("int"))

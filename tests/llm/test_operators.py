@@ -343,3 +343,10 @@ def test_components_of_long_chains(spark):
     rng.shuffle(chain)
     found = components.connected_components(spark.createDataFrame(chain, "a long, b long"))
     assert {tuple(row) for row in found.collect()} == {(i, 0) for i in range(1, 61)} | {(100 + i, 100) for i in range(1, 30)}
+
+
+def test_text_ranges_take_all_rows_into_account(spark):
+    # Every value is on as many rows; a share of the rows would miss the exact cuts.
+    rows = spark.range(64_000).select(F.format_string("v%05d", F.col("id") % 32_000).alias("source"))
+    assert sorted(curve_shards.text_cuts(rows, "source")) == [f"v{2000 * k:05d}" for k in range(1, 16)]
+    assert curve_shards.text_cuts(rows.where("source IS NULL"), "source") == []
