@@ -25,9 +25,13 @@ REJECT_REASONS = ["missing_crime_id", "bad_date", "bad_time"]
 
 def duplicate_incidents(raw: DataFrame) -> DataFrame:
     """Report ids on two or more rows: copies and distinct versions (nulls equal)."""
-    # Equal rows are counted first, so an id that many rows share doesn't make a large task.
-    per_version = (raw.where(F.col("crime_id").isNotNull())
-                   .groupBy(*INCIDENT_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
+    # Equal rows are counted first, so an id that many rows share doesn't make a large task.  They
+    # meet by their digests, so that whole rows stay where they are, and before they are counted.
+    values = [F.col(name).isNull() for name in INCIDENT_COLUMNS] + [F.col(name) for name in INCIDENT_COLUMNS]
+    digests = [F.xxhash64(F.lit(seed), *values).alias(f"digest_{seed}") for seed in (0, 1)]
+    per_version = (raw.where(F.col("crime_id").isNotNull()).select("crime_id", *digests)
+                   .repartition("crime_id", "digest_0", "digest_1")
+                   .groupBy("crime_id", "digest_0", "digest_1").agg(F.count(F.lit(1)).alias("n")))
     return (per_version.groupBy("crime_id")
             .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"))
             .where(F.col("copies") >= 2))
