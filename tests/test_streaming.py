@@ -140,3 +140,18 @@ def test_stored_versions_survive_repeated_and_older_merges(spark, tmp_path):
         upsert.write_versions(spark.createDataFrame(rows, upsert.STORE_SCHEMA), path, number)
     found = {row.crime_id: row.city for row in upsert.read_versions(spark, path).collect()}
     assert found == {"a": "new", "b": "base", "c": "first"}
+
+
+def test_merges_append_their_versions_where_they_are(spark, tmp_path):
+    path = tmp_path / "versions"
+    rows = [version("a", 1, "old"), version("a", 2, "new"), version("a", 2, "new")]
+    upsert.write_versions(spark.createDataFrame(rows, upsert.STORE_SCHEMA).repartition(3), str(path), 0)
+    assert spark.read.parquet(str(path)).count() == 3
+    assert [row.city for row in upsert.read_versions(spark, str(path)).collect()] == ["new"]
+
+
+def test_an_id_that_many_rows_share_is_reduced_first(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "CROWDED_ROWS", 2)
+    rows = [version("a", day, f"city {day}") for day in (1, 4, 3)] + [version("b", None, "base")]
+    found = upsert.newest_per_crime_id(spark.createDataFrame(rows, upsert.STORE_SCHEMA)).collect()
+    assert sorted((row.crime_id, row.city) for row in found) == [("a", "city 4"), ("b", "base")]
