@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import upsert
 from blotter.schema import INCIDENT_FEED
+from blotter.session import materialize
 from blotter.streaming import feed
 
 
@@ -107,6 +108,17 @@ def test_changes_of_a_batch_name_the_versions_they_replace(spark, tmp_path):
         feed.apply_revisions(changes, number, out)
 
 
+def test_first_reports_are_written_once(spark, tmp_path, monkeypatch):
+    day, tables = datetime(2025, 3, 1), []
+    monkeypatch.setattr(feed, "materialize", lambda rows, name: tables.append(name) or materialize(rows, name))
+    batches = [[message(1, "CR-1", day, day)], [message(2, "CR-1", day, day + timedelta(days=1), city="B")]]
+    for number, (batch, again) in enumerate(zip(batches, [0, 1])):
+        changes = feed.report_changes(spark.createDataFrame(batch, INCIDENT_FEED), number, str(tmp_path))
+        feed.apply_revisions(changes, number, str(tmp_path))
+        assert tables.count("newest-reports") == again
+    assert [row.city for row in feed.current_groups(spark, str(tmp_path)).where("incidents > 0").collect()] == ["B"]
+
+
 def test_live_kpis_need_no_call_or_state_per_report(spark, tmp_path):
     day = datetime(2025, 3, 1)
     landing = str(tmp_path / "landing")
