@@ -167,3 +167,13 @@ def test_an_id_that_many_rows_share_is_reduced_first(spark, monkeypatch):
     rows = [version("a", day, f"city {day}") for day in (1, 4, 3)] + [version("b", None, "base")]
     found = upsert.newest_per_crime_id(spark.createDataFrame(rows, upsert.STORE_SCHEMA)).collect()
     assert sorted((row.crime_id, row.city) for row in found) == [("a", "city 4"), ("b", "base")]
+
+
+def test_parts_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "PART_ROWS", 2)
+    rows = spark.createDataFrame([version(f"CR-{i}", None, "A") for i in range(10)], upsert.STORE_SCHEMA)
+    found = upsert.newest_per_crime_id(rows)
+    assert found.rdd.getNumPartitions() == 5 and found.count() == 10
+    # A part never needs memory for more than FULL_PART_ROWS rows.
+    monkeypatch.undo()
+    assert [upsert.parts_for(n) for n in (0, 10**6, 10**8, 10**9)] == [1, 10, 200, 500]
