@@ -18,6 +18,7 @@ from blotter.functions.text import NULL_TOKENS, is_missing, null_token_to_null,
 from blotter.operators.enrich import TEXT_COLUMNS
 from blotter.operators.lookups import sized_broadcast
 from blotter.schema import INCIDENT_COLUMNS
+from blotter.session import materialize, small_tasks
 
 ARREST_OUTCOMES = ["Arrest Made", "No Arrest"]
 REJECT_REASONS = ["missing_crime_id", "bad_date", "bad_time"]
@@ -57,7 +58,10 @@ def _invalid_rule(name: str, value):
 
 
 def incident_column_profile(raw: DataFrame) -> DataFrame:
-    """Per raw column: rows, missing values, distinct non-missing values, invalid values."""
+    """Per raw column: rows, missing values, distinct non-missing values, invalid values.
+
+    Runs when called, since nearly every crime_id is a value of its own and needs small tasks.
+    """
     cells = []
     for i, name in enumerate(INCIDENT_COLUMNS):
         c = F.col(name)
@@ -69,12 +73,13 @@ def incident_column_profile(raw: DataFrame) -> DataFrame:
     long = raw.select(F.inline(F.array(*cells)))
     per_value = long.groupBy("pos", "column_name", "value", "missing", "invalid").agg(
         F.count(F.lit(1)).alias("n"))
-    return (per_value.groupBy("pos", "column_name").agg(
+    per_column = per_value.groupBy("pos", "column_name").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("missing"), F.col("n")).otherwise(0)).alias("missing"),
         F.count_if(~F.col("missing")).alias("distinct_values"),
         F.sum(F.when(F.col("invalid"), F.col("n")).otherwise(0)).alias("invalid"))
-        .orderBy("pos").drop("pos"))
+    with small_tasks(raw.sparkSession):
+        return materialize(per_column.coalesce(1), "column-profile").orderBy("pos").drop("pos")
 
 
 def _sql_missing(c: str) -> str:

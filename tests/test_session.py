@@ -1,10 +1,12 @@
-"""Intermediate tables are removed on request, and nothing else is."""
+"""Settings and intermediate tables: what a job changes or leaves is its own."""
 
 from __future__ import annotations
 
 import os
 
 from blotter import session
+from blotter.operators import quality
+from blotter.schema import INCIDENTS
 
 
 def test_only_own_intermediates_are_removed(spark, monkeypatch):
@@ -15,3 +17,11 @@ def test_only_own_intermediates_are_removed(spark, monkeypatch):
     table.write.parquet(other)
     session.remove_intermediates(spark)
     assert not os.path.exists(path) and os.path.exists(other)
+
+
+def test_distinct_values_are_counted_in_small_tasks(spark, monkeypatch):
+    key, used = "spark.sql.files.maxPartitionBytes", []
+    before = spark.conf.get(key)
+    monkeypatch.setattr(quality, "materialize", lambda rows, name: used.append(spark.conf.get(key)) or rows)
+    quality.incident_column_profile(spark.createDataFrame([], INCIDENTS))
+    assert used == [session.SMALL_TASKS[key]] and spark.conf.get(key) == before
