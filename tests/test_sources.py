@@ -69,3 +69,11 @@ def test_full_size_tables_keep_their_partitions(spark, tmp_path):
     sinks.write_summaries(spark, {"summary": rows, "per_row": rows}, str(tmp_path), "run", frozenset({"per_row"}))
     assert len(list((tmp_path / "run" / "summary").glob("part-*"))) == 1
     assert len(list((tmp_path / "run" / "per_row").glob("part-*"))) == 4
+
+
+def test_tables_written_as_csv_come_in_small_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 2)
+    rows = [(f"line {i}\nbreak", ' "x" ') for i in range(5)]
+    back = sinks.write_table(spark.createDataFrame(rows, "a string, b string").coalesce(1), str(tmp_path / "out"), fmt="csv")
+    assert sorted(map(tuple, back.collect())) == rows
+    assert len([name for name in os.listdir(tmp_path / "out") if name.startswith("part-")]) == 3
