@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from blotter.functions import calendar
 from blotter.operators.conform import CONFORM_INCIDENTS_SQL
 from blotter.operators.lookups import sized_broadcast
-from blotter.session import materialize
+from blotter.session import materialize, small_tasks
 
 MIN_ALIKE = 5
 RELEASED_COLUMNS = ["city", "region", "block", "year", "month", "time_block", "crime_type", "category", "severity",
@@ -29,7 +29,8 @@ def public_incidents(conformed: DataFrame) -> DataFrame:
     rows = conformed.dropna(subset=["date", "city", "crime_type"]).select(
         "city", "region", street.alias("block"), F.year("date").alias("year"), F.month("date").alias("month"),
         calendar.time_block(F.col("hour")).alias("time_block"), "crime_type", "category", "severity", "arrest_made")
-    blocks = materialize(rows.groupBy(*_MONTH, "block").agg(F.count(F.lit(1)).alias("n")), "release-blocks")
+    with small_tasks(conformed.sparkSession):
+        blocks = materialize(rows.groupBy(*_MONTH, "block").agg(F.count(F.lit(1)).alias("n")), "release-blocks")
     rare = F.col("n") < MIN_ALIKE
     months = materialize(blocks.where(rare).groupBy(*_MONTH).agg(F.sum("n").alias("n")), "release-months")
     years = months.where(rare).groupBy(*_YEAR).agg(F.sum("n").alias("n"))
