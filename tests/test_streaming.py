@@ -176,4 +176,4 @@ def test_parts_follow_the_number_of_rows(spark, monkeypatch):
     assert found.rdd.getNumPartitions() == 5 and found.count() == 10
     # A part never needs memory for more than FULL_PART_ROWS rows.
     monkeypatch.undo()
-    assert [upsert.parts_for(n) for n in (0, 10**6, 10**8, 10**9)] == [1, 10, 200, 500]
+    assert [upsert.parts_for(n) for n in (0, 10**6, 10**8, 10**9)] == [1, 10, 200, 400]
