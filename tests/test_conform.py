@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from blotter.operators import conform
 from blotter.operators.conform import conform_incidents
 from blotter.operators.quality import unknown_city_check
 from blotter.schema import CITY_DIRECTORY, INCIDENTS, OFFENSE_CODES
+from blotter.session import materialize
 
 
 def incident(crime_id, city, crime_type, severity="Low", arrest="No Arrest"):
@@ -35,6 +37,25 @@ def test_values_match_but_for_case_and_outer_space(spark, tmp_path):
                       ("e", "arrest_made", "maybe")}
 
 
+def test_merged_incidents_are_written_once(spark, tmp_path, monkeypatch):
+    """Beside the clean table, only the distinct values and their matches are stored."""
+    stored = []
+
+    def counted(df, name):
+        back = materialize(df, name)
+        stored.append(back.count())
+        return back
+
+    monkeypatch.setattr(conform, "materialize", counted)
+    rows = [incident(f"r{i}", "Iver ", "theft" if i % 2 else "Arson") for i in range(40)]
+    clean = conform_incidents(spark.createDataFrame(rows, INCIDENTS),
+                              spark.createDataFrame([(3, "Iver", "East", 8.0, 8.0, 1)], CITY_DIRECTORY),
+                              spark.createDataFrame([("Theft", "property", "Low", "")], OFFENSE_CODES), str(tmp_path))
+    assert clean.columns == conform.CONFORMED_COLUMNS and clean.where("city = 'Iver'").count() == 40
+    assert stored == [1, 1]
+    assert spark.read.parquet(str(tmp_path / "review")).where("column = 'crime_type' AND value = 'Arson'").count() == 20
+
+
 def test_city_names_fold_fully(spark):
     raw = spark.createDataFrame([(city,) for city in (" STRASSE", "straße ", "ırma", "N/A")], "city string")
     directory = spark.createDataFrame([("Straße",), ("Irma",)], "city string")
