@@ -30,8 +30,8 @@ def squared_distance(centroid: tuple[float, ...], z_cols: list[str] = Z_COLUMNS)
 
 def nearest(centroids: list[tuple[float, ...]]) -> Column:
     """Index of the nearest centroid, ties to the lowest index."""
-    cands = [F.struct(squared_distance(c).alias("d"), F.lit(i).alias("k")) for i, c in enumerate(centroids)]
-    return (F.least(*cands) if len(cands) > 1 else cands[0])["k"]
+    distances = F.array(*[squared_distance(c) for c in centroids])
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def severity_start(points: DataFrame) -> list[tuple[float, ...]] | None:

@@ -57,12 +57,14 @@ def _latest_text(latest: Column) -> Column:
 def live_feed_kpis(enriched: DataFrame) -> DataFrame:
     """Five rows (metric, value): totals, latest-year rows, top type, cities, latest report."""
     # All counts come from one small table; the latest report has a scan of its own, as a
-    # maximum over text beside grouping keys would sort the incidents.
-    groups = materialize(enriched.groupBy("city", "crime_type", "year").agg(F.count(F.lit(1)).alias("n")), "kpi-counts")
+    # maximum over text beside grouping keys would sort the incidents.  It reads the last day only.
+    groups = materialize(enriched.groupBy("city", "crime_type", "year").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.when(F.col("hour").isNotNull(), F.col("date"))).alias("last_day")), "kpi-counts")
+    last_day = groups.agg(F.max("last_day")).first()[0]
     count_kpis = groups.agg(F.sum("n").alias("total"), F.count_distinct("city").alias("cities")).select(F.inline(F.array(
         F.struct(*_kpi(1, F.lit("Total incidents (all years)"), F.coalesce("total", F.lit(0)))),
         F.struct(*_kpi(4, F.lit("Cities covered"), F.col("cities"))))))
-    latest_kpi = enriched.agg(_latest_struct(enriched).alias("latest")).select(*_kpi(
+    latest_kpi = enriched.where(F.col("date") == F.lit(last_day).cast("date")).agg(_latest_struct(enriched).alias("latest")).select(*_kpi(
         5, F.lit("Most recent incident"), F.when(F.col("latest").isNotNull(), _latest_text(F.col("latest")))))
     latest_year = (groups.where(F.col("year").isNotNull()).groupBy("year").agg(F.sum("n").alias("incidents"))
                    .agg(F.max(F.struct("year", "incidents")).alias("y")))

@@ -8,11 +8,12 @@ projection fuses into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.features import FEATURES, Z_COLUMNS, Pca, Scaling
 from blotter.operators.kmeans import nearest
+from blotter.session import materialize
 
 ASSIGNMENT_COLUMNS = ["crime_id", "date", "time_str", "city", "location", "crime_type", "severity",
                       "arrest_made", "number_of_arrests", "hour", "dow", "time_block", "cluster"]
@@ -34,23 +35,44 @@ def incident_cluster_assignments(labelled: DataFrame) -> DataFrame:
     return labelled.select(*ASSIGNMENT_COLUMNS)
 
 
+def segment_sums(labelled: DataFrame) -> DataFrame:
+    """Rows, sums and counts per (cluster, crime type, city), stored: all that describes the segments.
+
+    Their number follows the types and cities, so the incidents are labelled and read once
+    for profiles, fingerprints and centroids together.
+    """
+    summed = {"severity": "severity_ord", "flags": "arrest_flag", "arrests": "number_of_arrests",
+              **{f: f"_f_{f}" for f in FEATURES}, **{z: z for z in Z_COLUMNS}}
+    return materialize(labelled.groupBy("cluster", "crime_type", "city").agg(
+        F.count(F.lit(1)).alias("n"), F.count("number_of_arrests").alias("with_arrests"),
+        F.count_if("is_weekend").alias("weekend"), *[F.sum(column).alias(name) for name, column in summed.items()]),
+        "segment-sums")
+
+
+def _mean(name: str, rows: str = "n") -> Column:
+    return F.try_divide(F.sum(name), F.sum(rows))
+
+
 def cluster_profiles(labelled: DataFrame) -> DataFrame:
-    """Per cluster: size, mean hour and severity, arrest rate, mean arrests, top crime and city, weekend share.
+    """Per cluster: size, mean hour and severity, arrest rate, mean arrests, top crime and city, weekend share."""
+    return profiles(segment_sums(labelled))
 
-    Top crime and city are modes (ties to the code-point smallest value),
-    from per-(cluster, value) counts aggregated map-side.
+
+def profiles(sums: DataFrame) -> DataFrame:
+    """Cluster profiles from ``segment_sums``.
+
+    Top crime and city are modes (ties to the code-point smallest value).
     """
-    base = labelled.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("size"),
-        F.avg("hour").alias("avg_hour"),
-        F.avg("severity_ord").alias("avg_severity"),
-        F.avg("arrest_flag").alias("arrest_rate"),
-        F.avg("number_of_arrests").alias("avg_arrests"),
-        F.avg(F.col("is_weekend").cast("double")).alias("weekend_share"))
+    base = sums.groupBy("cluster").agg(
+        F.sum("n").alias("size"),
+        _mean("hour").alias("avg_hour"),
+        _mean("severity").alias("avg_severity"),
+        _mean("flags").alias("arrest_rate"),
+        _mean("arrests", "with_arrests").alias("avg_arrests"),
+        _mean("weekend").alias("weekend_share"))
 
     def mode(col: str, name: str) -> DataFrame:
-        counts = (labelled.where(F.col(col).isNotNull()).groupBy("cluster", col)
-                  .agg(F.count(F.lit(1)).alias("n")))
+        counts = sums.where(F.col(col).isNotNull()).groupBy("cluster", col).agg(F.sum("n").alias("n"))
         return counts.groupBy("cluster").agg(
             F.min(F.struct((-F.col("n")).alias("neg"), F.col(col).alias("v")))["v"].alias(name))
 
@@ -62,7 +84,12 @@ def cluster_profiles(labelled: DataFrame) -> DataFrame:
 
 def cluster_fingerprints(labelled: DataFrame, scale: Scaling) -> DataFrame:
     """Per cluster and feature: (cluster mean - overall mean) / overall sample std (raw features)."""
-    means = labelled.groupBy("cluster").agg(*[F.avg(f"_f_{f}").alias(f) for f in FEATURES])
+    return fingerprints(segment_sums(labelled), scale)
+
+
+def fingerprints(sums: DataFrame, scale: Scaling) -> DataFrame:
+    """Cluster fingerprints from ``segment_sums``."""
+    means = sums.groupBy("cluster").agg(*[_mean(f).alias(f) for f in FEATURES])
     cells = []
     for i, f in enumerate(FEATURES):
         sd = scale.std_samp[i]
@@ -73,5 +100,10 @@ def cluster_fingerprints(labelled: DataFrame, scale: Scaling) -> DataFrame:
 
 def pca_centroids(labelled: DataFrame, model: Pca) -> DataFrame:
     """Cluster centroids (mean z of members) projected on the first two components."""
-    cent = labelled.groupBy("cluster").agg(*[F.avg(z).alias(z) for z in Z_COLUMNS])
+    return projected_centroids(segment_sums(labelled), model)
+
+
+def projected_centroids(sums: DataFrame, model: Pca) -> DataFrame:
+    """Projected cluster centroids from ``segment_sums``."""
+    cent = sums.groupBy("cluster").agg(*[_mean(z).alias(z) for z in Z_COLUMNS])
     return cent.select("cluster", model.score(0).alias("pc1"), model.score(1).alias("pc2"))

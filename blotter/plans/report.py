@@ -215,16 +215,17 @@ def segmentation_tables(enriched: DataFrame) -> tuple[dict[str, DataFrame], int]
     result = sweep.run_sweep(rows, scale)
     centroids = sweep.chosen_centroids(result)
     labelled = segments.labelled_incidents(enriched, scale, centroids)
+    sums = segments.segment_sums(labelled)
     model = features.pca(cov)
     vectors, linkage = city_linkage(enriched)
     return {
         "kmeans_sweep": sweep.sweep_table(result),
         "incident_cluster_assignments": segments.incident_cluster_assignments(labelled),
-        "cluster_profiles": segments.cluster_profiles(labelled),
-        "cluster_fingerprints": segments.cluster_fingerprints(labelled, scale),
+        "cluster_profiles": segments.profiles(sums),
+        "cluster_fingerprints": segments.fingerprints(sums, scale),
         "pca_variance": features.pca_variance(model, enriched.sparkSession),
         "pca_loadings": features.pca_loadings(model, enriched.sparkSession),
-        "pca_centroids": segments.pca_centroids(labelled, model),
+        "pca_centroids": segments.projected_centroids(sums, model),
         "city_ward_linkage": linkage,
         "city_clusters": ward.cut_into(linkage, vectors, WARD_GROUPS),
     }, result.chosen_k

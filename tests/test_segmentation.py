@@ -195,3 +195,19 @@ def test_silhouette_of_several_labelings_in_blocks(spark, block_points):
     assert found[:2] == pytest.approx([exact_silhouette(z, labels) for labels in labelings[:2]])
     assert found[2] is None
     assert silhouettes(points.limit(0), ["one"]) == [None]
+
+
+def test_segments_are_described_from_stored_sums(spark, tmp_path):
+    """Profiles, fingerprints and centroids read one small table, not the incidents once each."""
+    rows = [(f"r{i}", "2025-01-02", f"{i % 3 + 8}:00", "Iver" if i % 3 else None, "x", 1.0 * (i % 2), 2.0, "Theft", 1,
+             None if i % 2 else 2, "Arrest Made" if i % 4 == 0 else None, "Low") for i in range(60)]
+    spark.createDataFrame(rows, INCIDENTS).write.parquet(str(tmp_path / "incidents"))
+    enriched = enrich(spark.read.parquet(str(tmp_path / "incidents")))
+    scale, covariance = features.fit_scaling_and_covariance(features.feature_rows(enriched))
+    labelled = segments.labelled_incidents(enriched, scale, [(0.0, 0.0, 0.0, -1.0, 0.0), (0.0, 0.0, 0.0, 1.0, 0.0)])
+    found = [segments.cluster_profiles(labelled), segments.cluster_fingerprints(labelled, scale),
+             segments.pca_centroids(labelled, features.pca(covariance))]
+    assert all("segment-sums" in file for frame in found for file in frame.inputFiles())
+    profile = {row.cluster: row for row in found[0].collect()}
+    assert [(profile[c].size, profile[c].avg_hour, profile[c].avg_arrests, profile[c].arrest_rate, profile[c].top_city)
+            for c in (0, 1)] == [(30, 9.0, 2.0, 0.5, "Iver"), (30, 9.0, None, 0.0, "Iver")]
